@@ -7,3 +7,21 @@ covers an archive of many matches in batch, or live feeds with Structured Stream
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's Python functions to executors by value.
+
+    The per-graph solvers and streaming state functions then run on executors whether or not
+    the package is installed there.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
