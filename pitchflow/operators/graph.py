@@ -265,3 +265,31 @@ def window_insights(window: DataFrame, keys: Sequence[str] = ("match_key",), ord
     )
     n_edges = edges.groupBy(*ks).agg(F.count(F.lit(1)).alias("n_edges"))
     return null_safe_join(null_safe_join(maps, summary, ks), n_edges, ks)
+
+
+def history_windows(
+    passes: DataFrame,
+    trigger_ms: int = 5000,
+    n: int = WINDOW_PASSES,
+    keys: Sequence[str] = ("match_key",),
+    order: Sequence[str] = FRAME_ORDER,
+    slice_ms: int = 60_000,
+) -> DataFrame:
+    """The pass window each match shows at every trigger boundary that follows a new pass.
+
+    Passes are numbered per match in order; for every trigger interval holding a pass, the
+    window is the last ``n`` passes before the boundary ``as_of_ms``. Windows are listed as
+    pass numbers and equi-joined back to the passes, so each window row is one pass.
+    """
+    from pitchflow.operators.sequence import with_running_sum
+
+    ks = list(keys)
+    t = F.lit(int(trigger_ms))
+    numbered = with_running_sum(passes, ks, list(order), F.lit(1), F.floor(F.col("ts_ms") / slice_ms), "pass_no")
+    bounds = numbered.groupBy(*ks, ((F.floor(F.col("ts_ms") / t) + 1) * t).cast("bigint").alias("as_of_ms")).agg(
+        F.max("pass_no").alias("hi")
+    )
+    members = bounds.select(
+        *ks, "as_of_ms", F.explode(F.sequence(F.greatest(F.lit(1), F.col("hi") - (n - 1)), F.col("hi"))).alias("pass_no")
+    )
+    return null_safe_join(members, numbered, [*ks, "pass_no"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchflow.functions import distance
-from pitchflow.operators.sequence import null_safe_join, with_last_seen, with_previous, with_running_sum
+from pitchflow.operators.sequence import evaluate_once, null_safe_join, with_last_seen, with_previous, with_running_sum
 from pitchflow.schemas import FRAME_ORDER
 
 TOUCH_RADIUS = 2.5
@@ -43,12 +43,12 @@ def nearest_player(frames: DataFrame, id_cols: Sequence[str] = FRAME_ID) -> Data
             p["team"].alias("team"),
         ),
     )
-    best = F.array_min(ranked)
-    return frames.select(
+    best = evaluate_once(frames, list(id_cols), best=F.array_min(ranked))
+    return best.select(
         *id_cols,
-        best["player_id"].alias("player_id"),
-        best["team"].alias("team"),
-        best["dist"].alias("dist"),
+        F.col("best.player_id").alias("player_id"),
+        F.col("best.team").alias("team"),
+        F.col("best.dist").alias("dist"),
     ).where(F.col("dist").isNotNull())
 
 

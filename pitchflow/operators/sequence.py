@@ -28,6 +28,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def evaluate_once(df: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFrame:
+    """Project ``keep`` plus ``exprs`` so that each expression is computed once per row.
+
+    The optimizer would otherwise inline an expensive expression (a JSON parse, an arg-min
+    over an array) into every place that reads one of its fields. Passing the values through
+    a one-element ``inline`` keeps them computed once.
+    """
+    packed = F.struct(*[e.alias(n) for n, e in exprs.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchflow import schemas
+from pitchflow.operators.sequence import evaluate_once
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -39,14 +40,17 @@ def parse_frames(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, schemas.FRAME_MESSAGE, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    d = messages.select(
-        F.col("key").cast("string").alias("match_key"),
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrived"),
-        F.col("value"),
-        parsed.alias("m"),
+    d = evaluate_once(
+        messages.select(
+            F.col("key").cast("string").alias("match_key"),
+            "topic",
+            "partition",
+            "offset",
+            F.col("timestamp").alias("arrived"),
+            "value",
+        ),
+        ["match_key", "topic", "partition", "offset", "arrived", "value"],
+        m=parsed,
     )
     empty = F.col("value").isNull() | (F.length("value") == 0)
     utf8 = F.is_valid_utf8(F.col("value").cast("string"))
@@ -58,23 +62,23 @@ def parse_frames(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     ball = F.col("m.ball")
     ball_ok = ball.isNotNull() & _finite(ball["x"]) & _finite(ball["y"])
     players = F.filter(F.col("m.players"), _usable_player)
-    reason = (
-        F.when(empty, F.lit("empty"))
-        .when(~utf8 | ~is_object, F.lit("not_json"))
-        .when(F.col("m.timestamp").isNull(), F.lit("bad_timestamp"))
-        .when(~ball_ok, F.lit("bad_ball"))
-        .when(F.coalesce(F.size(players), F.lit(-1)) < 1, F.lit("no_players"))
-    )
-    return d.select(
-        "match_key",
-        "topic",
-        "partition",
-        "offset",
-        "arrived",
+
+    def reason_of(df):
+        return (
+            F.when(empty, F.lit("empty"))
+            .when(~utf8 | ~is_object, F.lit("not_json"))
+            .when(F.col("m.timestamp").isNull(), F.lit("bad_timestamp"))
+            .when(~ball_ok, F.lit("bad_ball"))
+            .when(F.coalesce(F.size("players"), F.lit(-1)) < 1, F.lit("no_players"))
+        )
+    keep = ["match_key", "topic", "partition", "offset", "arrived"]
+    cleaned = evaluate_once(d, [*keep, "value", "m"], players=players)
+    return cleaned.select(
+        *keep,
         F.col("m.timestamp").alias("ts_ms"),
-        ball.alias("ball"),
-        players.alias("players"),
-        reason.alias("reason"),
+        F.col("m.ball").alias("ball"),
+        "players",
+        reason_of(cleaned).alias("reason"),
         *(["value"] if keep_value else []),
     )
 
