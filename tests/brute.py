@@ -153,3 +153,62 @@ def triangles(edges):
         nb = sorted(adj[a])
         out[a] = sum(1 for i in range(len(nb)) for j in range(i + 1, len(nb)) if nb[j] in adj[nb[i]])
     return out
+
+
+def live_kept(frames):
+    """Per match in arrival order, the frames a live reader keeps and the late ones."""
+    kept, late = defaultdict(list), defaultdict(list)
+    for key, fs in by_match(frames, ("arrived", "partition", "offset")).items():
+        last = None
+        for f in fs:
+            k = (f["ts_ms"], f["partition"], f["offset"])
+            if last is None or k > last:
+                kept[key].append(f)
+                last = k
+            else:
+                late[key].append((f, last[0] - f["ts_ms"]))
+    return kept, late
+
+
+def live_passes(frames, radius=2.5):
+    kept, _ = live_kept(frames)
+    return passes([f for fs in kept.values() for f in fs], radius)
+
+
+def live_share(frames, trigger_ms=5000):
+    """Kept frames credited by the team of the latest pass visible at their time."""
+    kept, _ = live_kept(frames)
+    ps = defaultdict(list)
+    for p in live_passes(frames):
+        ps[p["match_key"]].append(p)
+    out = {}
+    for key, fs in kept.items():
+        home = away = 0
+        for f in fs:
+            team = None
+            for p in ps[key]:
+                if (p["ts_ms"] // trigger_ms + 1) * trigger_ms <= f["ts_ms"]:
+                    team = p["team"]
+            home += team == "Home"
+            away += team == "Away"
+        pct = math.floor(home / max(home + away, 1) * 100 + 0.5)
+        out[key] = (home, away, pct, 100 - pct)
+    return out
+
+
+def live_speeds(frames, cap=12.0):
+    kept, _ = live_kept(frames)
+    out = {}
+    for key, fs in kept.items():
+        seen = {}
+        for f in fs:
+            for slot, (pid, _team, x, y, _v) in enumerate(f["players"]):
+                prev = seen.get(pid)
+                v = 0.0
+                if prev is not None:
+                    dt = f["ts_ms"] - prev[2]
+                    if dt > 0:
+                        v = math.sqrt((x - prev[0]) ** 2 + (y - prev[1]) ** 2) / (dt / 1000.0)
+                out[(f["partition"], f["offset"], slot)] = math.floor(min(v, cap) * 100 + 0.5) / 100
+                seen[pid] = (x, y, f["ts_ms"])
+    return out
