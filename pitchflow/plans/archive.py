@@ -102,3 +102,63 @@ def passes_by_competition(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.groupBy("competition").agg(
         F.count(F.lit(1)).alias("matches"), F.sum("n").alias("passes")
     ).select("competition", "matches", "passes", (F.col("passes") / F.col("matches")).alias("per_match"))
+
+
+# Plain SQL statements of what the archive jobs return, over tables registered under their own
+# names; the tests run them on another engine and compare the results with the Spark jobs.
+
+VALID_PASSES_SQL = """
+SELECT DISTINCT event_id, match_id, fromPlayer AS from_player, toPlayer AS to_player, team, time AS time_ms
+FROM pass_archive
+WHERE toPlayer IS NOT NULL AND team IS NOT NULL AND fromPlayer <> toPlayer
+  AND starts_with(fromPlayer, team || '_') AND starts_with(toPlayer, team || '_')
+"""
+
+REJECTED_PASSES_SQL = """
+WITH ev AS (
+  SELECT event_id, any_value(match_id) AS match_id, any_value(fromPlayer) AS f,
+         any_value(toPlayer) AS t, any_value(team) AS team, count(*) AS copies
+  FROM pass_archive GROUP BY event_id
+), r AS (
+  SELECT event_id, match_id, copies,
+         CASE WHEN t IS NULL THEN 'no_receiver'
+              WHEN team IS NULL THEN 'no_team'
+              WHEN f = t THEN 'self_pass'
+              WHEN NOT (starts_with(f, team || '_') AND starts_with(t, team || '_')) THEN 'cross_team'
+         END AS reason
+  FROM ev
+)
+SELECT event_id, match_id, reason, copies FROM r WHERE reason IS NOT NULL
+"""
+
+PASS_MATRIX_SQL = f"""
+SELECT match_id, from_player, to_player, any_value(team) AS team, count(*) AS passes,
+       min(time_ms) AS first_ms, max(time_ms) AS last_ms
+FROM ({VALID_PASSES_SQL}) v
+GROUP BY match_id, from_player, to_player
+"""
+
+TOP_PASSERS_SQL = f"""
+WITH per AS (
+  SELECT match_id, from_player AS player_id, count(*) AS passes, count(DISTINCT to_player) AS receivers
+  FROM ({VALID_PASSES_SQL}) v GROUP BY match_id, from_player
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY match_id ORDER BY passes DESC, player_id ASC) AS INTEGER) AS rank
+  FROM per
+)
+SELECT match_id, rank, player_id, passes, receivers FROM ranked WHERE rank <= {TOP_PASSERS}
+"""
+
+LATEST_SHEET_SQL = """
+SELECT DISTINCT match_id, updated_at, competition, kickoff, home_club, away_club, venue,
+       pitch_length, pitch_width, feed
+FROM match_sheet s
+WHERE updated_at = (SELECT max(updated_at) FROM match_sheet m WHERE m.match_id = s.match_id)
+"""
+
+PASSES_BY_COMPETITION_SQL = f"""
+SELECT l.competition, count(DISTINCT v.match_id) AS matches, count(*) AS passes,
+       count(*) / count(DISTINCT v.match_id) AS per_match
+FROM ({VALID_PASSES_SQL}) v LEFT JOIN ({LATEST_SHEET_SQL}) l ON v.match_id = l.match_id
+GROUP BY l.competition
+"""

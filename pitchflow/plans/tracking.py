@@ -161,3 +161,56 @@ def csv_frames_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
     sheet = ms.latest_revision(read_table(spark, base_dir, "match_sheet")).select("match_id", "kickoff")
     out = frames.join(sheet, "match_id", "left")
     return out.select("match_id", "frame_id", "ts_ms", "kickoff", (F.unix_millis("kickoff") + F.col("ts_ms")).alias("epoch_ms"))
+
+
+# Plain SQL statements of what the tracking-file jobs return, over tables registered under
+# their own names; the tests run them on another engine and compare with the Spark jobs.
+
+_TRACKING_CELLS_SQL = r"""
+SELECT TRY_CAST(string_split(file_path, '/')[3] AS BIGINT) AS match_id,
+       CASE string_split(file_path, '/')[4] WHEN 'home.csv' THEN 'Home' WHEN 'away.csv' THEN 'Away' END AS team,
+       line_no, line,
+       list_transform(string_split(line, ','), lambda c: regexp_replace(c, '^\s+|\s+$', '', 'g')) AS cells
+FROM tracking_csv
+"""
+
+_TRACKING_HEADERS_SQL = f"""
+SELECT match_id, team,
+       any_value(cells) FILTER (WHERE line_no = 2) AS jerseys,
+       any_value(cells) FILTER (WHERE line_no = 3) AS labels
+FROM ({_TRACKING_CELLS_SQL}) f
+WHERE line_no IN (2, 3) AND team IS NOT NULL AND match_id IS NOT NULL
+GROUP BY match_id, team
+"""
+
+TRACKING_ROSTER_SQL = f"""
+WITH h AS ({_TRACKING_HEADERS_SQL}),
+cols AS (SELECT match_id, team, jerseys, labels, unnest(generate_series(4, len(labels))) AS i FROM h)
+SELECT match_id, team, CAST(i - 1 AS INTEGER) AS col_idx,
+       coalesce(jerseys[i], '') AS jersey, team || '_' || coalesce(jerseys[i], '') AS player_id
+FROM cols WHERE contains(labels[i], 'Player')
+"""
+
+_TRACKING_BODY_SQL = f"""
+SELECT b.match_id, b.team, b.line_no, b.line, TRY_CAST(b.cells[3] AS DOUBLE) AS t,
+       len(b.cells) AS n, len(h.labels) AS width
+FROM ({_TRACKING_CELLS_SQL}) b LEFT JOIN ({_TRACKING_HEADERS_SQL}) h USING (match_id, team)
+WHERE b.line_no > 3 AND b.team IS NOT NULL AND b.match_id IS NOT NULL
+"""
+
+TRACKING_DATA_LINES_SQL = f"""
+SELECT match_id, team, line_no,
+       row_number() OVER (PARTITION BY match_id, team ORDER BY line_no) - 1 AS row_idx,
+       t AS time_s, CAST(n AS INTEGER) AS n_cells, n < width AS cut
+FROM ({_TRACKING_BODY_SQL}) b
+WHERE n >= 3 AND t IS NOT NULL AND isfinite(t)
+"""
+
+TRACKING_BAD_LINES_SQL = rf"""
+SELECT match_id, team, line_no,
+       CASE WHEN regexp_replace(line, '^\s+|\s+$', '', 'g') = '' THEN 'blank'
+            WHEN n < 3 THEN 'short'
+            ELSE 'bad_time' END AS reason
+FROM ({_TRACKING_BODY_SQL}) b
+WHERE NOT (n >= 3 AND t IS NOT NULL AND isfinite(t))
+"""

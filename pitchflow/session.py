@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts and intermediate tables go here because every executor can reach it; a
     machine-local temporary folder would vanish with a lost executor.
+    A single-machine session (``local`` master) with no setting gets a private temporary
+    folder, as tests and notebooks need; a cluster session must name a shared folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        path = tempfile.mkdtemp(prefix="pitchflow-")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
