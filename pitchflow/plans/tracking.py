@@ -214,3 +214,71 @@ SELECT match_id, team, line_no,
 FROM ({_TRACKING_BODY_SQL}) b
 WHERE NOT (n >= 3 AND t IS NOT NULL AND isfinite(t))
 """
+
+TRACKING_PAIRS_SQL = f"""
+WITH d AS ({TRACKING_DATA_LINES_SQL})
+SELECT h.match_id, h.row_idx AS frame_id, h.line_no AS home_line_no, a.line_no AS away_line_no,
+       h.time_s AS home_time_s, a.time_s AS away_time_s
+FROM d h JOIN d a ON a.match_id = h.match_id AND a.row_idx = h.row_idx
+WHERE h.team = 'Home' AND a.team = 'Away'
+"""
+
+TRACKING_DRIFT_SQL = f"""
+WITH d AS ({TRACKING_DATA_LINES_SQL}), p AS ({TRACKING_PAIRS_SQL}),
+f AS (SELECT DISTINCT match_id FROM ({_TRACKING_CELLS_SQL}) c WHERE match_id IS NOT NULL AND team IS NOT NULL),
+n AS (SELECT match_id, count(*) FILTER (WHERE team = 'Home') AS home_rows,
+             count(*) FILTER (WHERE team = 'Away') AS away_rows
+      FROM d GROUP BY match_id),
+g AS (SELECT match_id, count(*) AS pairs, max(abs(home_time_s - away_time_s)) AS max_gap_s FROM p GROUP BY match_id)
+SELECT f.match_id, coalesce(n.home_rows, 0) AS home_rows, coalesce(n.away_rows, 0) AS away_rows,
+       coalesce(g.pairs, 0) AS pairs, g.max_gap_s
+FROM f LEFT JOIN n USING (match_id) LEFT JOIN g USING (match_id)
+"""
+
+# The home line's cells of every aligned frame, with the home file's header labels.
+_TRACKING_HOME_CELLS_SQL = f"""
+SELECT p.match_id, p.frame_id, c.cells, h.labels
+FROM ({TRACKING_PAIRS_SQL}) p
+JOIN ({_TRACKING_CELLS_SQL}) c ON c.match_id = p.match_id AND c.team = 'Home' AND c.line_no = p.home_line_no
+JOIN ({_TRACKING_HEADERS_SQL}) h ON h.match_id = p.match_id AND h.team = 'Home'
+"""
+
+TRACKING_BALL_SQL = f"""
+WITH b AS (
+  SELECT match_id, frame_id,
+         TRY_CAST(cells[len(labels) - 1] AS DOUBLE) AS fx, TRY_CAST(cells[len(labels)] AS DOUBLE) AS fy
+  FROM ({_TRACKING_HOME_CELLS_SQL}) h
+), k AS (SELECT *, coalesce(isfinite(fx) AND isfinite(fy), false) AS ok FROM b)
+SELECT match_id, frame_id,
+       CASE WHEN ok THEN {{'x': fx * 105, 'y': fy * 68, 'z': 0.0}} ELSE {{'x': 52.5, 'y': 34.0, 'z': 0.0}} END AS ball,
+       NOT ok AS ball_imputed
+FROM k
+"""
+
+TRACKING_BALL_IMPUTATION_SQL = f"""
+SELECT match_id, count(*) AS frames, count(*) FILTER (WHERE ball_imputed) AS imputed,
+       count(*) FILTER (WHERE ball_imputed) / count(*) AS imputed_share
+FROM ({TRACKING_BALL_SQL}) b GROUP BY match_id
+"""
+
+TRACKING_POSITIONS_SQL = f"""
+WITH p AS ({TRACKING_PAIRS_SQL}), r AS ({TRACKING_ROSTER_SQL}),
+s AS (
+  SELECT p.match_id, p.frame_id, CAST(round(p.home_time_s * 1000) AS BIGINT) AS ts_ms, r.team, r.col_idx, r.player_id,
+         TRY_CAST(c.cells[r.col_idx + 1] AS DOUBLE) AS fx, TRY_CAST(c.cells[r.col_idx + 2] AS DOUBLE) AS fy
+  FROM p JOIN r ON r.match_id = p.match_id
+  JOIN ({_TRACKING_CELLS_SQL}) c ON c.match_id = p.match_id AND c.team = r.team
+   AND c.line_no = CASE r.team WHEN 'Home' THEN p.home_line_no ELSE p.away_line_no END
+)
+SELECT match_id, frame_id, ts_ms,
+       CAST(row_number() OVER (PARTITION BY match_id, frame_id
+                               ORDER BY CASE team WHEN 'Home' THEN 0 ELSE 1 END, col_idx) - 1 AS INTEGER) AS slot,
+       player_id, team, floor(fx * 105 * 100 + 0.5) / 100 AS x, floor(fy * 68 * 100 + 0.5) / 100 AS y
+FROM s WHERE isfinite(fx) AND isfinite(fy)
+"""
+
+TRACKING_PRESENCE_SQL = f"""
+SELECT match_id, player_id, any_value(team) AS team, min(frame_id) AS first_frame, max(frame_id) AS last_frame,
+       arg_min(ts_ms, frame_id) AS first_ms, arg_max(ts_ms, frame_id) AS last_ms, count(*) AS samples
+FROM ({TRACKING_POSITIONS_SQL}) s GROUP BY match_id, player_id
+"""

@@ -29,10 +29,20 @@ CASES = {
     "header_roster": (tracking.header_roster, tracking.TRACKING_ROSTER_SQL),
     "csv_data_rows": (tracking.csv_data_rows, tracking.TRACKING_DATA_LINES_SQL),
     "csv_bad_lines": (tracking.csv_bad_lines, tracking.TRACKING_BAD_LINES_SQL),
+    "align_teams": (tracking.align_teams, tracking.TRACKING_PAIRS_SQL),
+    "csv_alignment_drift": (tracking.csv_alignment_drift, tracking.TRACKING_DRIFT_SQL),
+    "csv_ball": (tracking.csv_ball, tracking.TRACKING_BALL_SQL),
+    "csv_ball_imputation": (tracking.csv_ball_imputation, tracking.TRACKING_BALL_IMPUTATION_SQL),
+    "csv_positions": (tracking.csv_positions, tracking.TRACKING_POSITIONS_SQL),
+    "csv_player_presence": (tracking.csv_player_presence, tracking.TRACKING_PRESENCE_SQL),
 }
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
