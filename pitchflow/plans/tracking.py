@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchflow.session import read_table, scratch_path
 from pitchflow.sources import match_sheet as ms
 from pitchflow.sources import tracking_csv as tc
-from pitchflow.tables import VersionedTable
+from pitchflow.tables import KeyedReplaceTable
 
 
 def lines_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,16 +98,12 @@ def merge_match_frames(spark: SparkSession, table_path: str, frames: DataFrame)
     """Replace, in the frames table at ``table_path``, all rows of the matches in ``frames``.
 
     Frames of a re-ingested match that are no longer produced are deleted; other matches are
-    untouched; merging the same files again leaves the table unchanged.
+    untouched and are not rewritten; merging the same files again leaves the table unchanged.
     """
-    table = VersionedTable(spark, table_path, ["match_id"])
-    current = table.read()
-    incoming = frames.select("match_id", "frame_id", "ts_ms", "ball", "ball_imputed", "players")
-    if current is not None:
-        kept = current.select(*incoming.columns).join(incoming.select("match_id").distinct(), "match_id", "left_anti")
-        incoming = kept.unionByName(incoming)
-    table.commit(incoming)
-    return table.read().select("match_id", "frame_id", "ts_ms", "ball", "ball_imputed", "players")
+    cols = ["match_id", "frame_id", "ts_ms", "ball", "ball_imputed", "players"]
+    table = KeyedReplaceTable(spark, table_path, "match_id")
+    table.replace(frames.select(*cols))
+    return table.read().select(*cols)
 
 
 def csv_frames_merge(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:

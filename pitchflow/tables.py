@@ -54,3 +54,58 @@ class VersionedTable:
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{_MARKER}"), True).close()
         return nxt
+
+
+class KeyedReplaceTable:
+    """A table whose rows are replaced one key at a time (all frames of a match), cheaply.
+
+    Each commit writes only its incoming rows, as ``<path>/data/commit=<id>/<key>=<v>/``, and a
+    new manifest version ``<path>/manifest/v=<n>/`` holding one ``(key, commit)`` row per live
+    key: the incoming keys point at the new commit, every other key keeps its old commit.
+    A reader semi-joins the data with the newest published manifest, so a merge costs the size
+    of its input plus one row per key, never a rewrite of the whole table; superseded commits
+    stay on disk, unread, until a compaction rewrites the table. Commit folders carry a unique
+    id, so a failed attempt's files are never reused or overwritten, and stay invisible.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.manifests = VersionedTable(spark, f"{self.path}/manifest")
+
+    def read(self) -> DataFrame | None:
+        from pyspark.sql import functions as F
+        from pyspark.sql import types as T
+
+        manifest = self.manifests.read()
+        if manifest is None:
+            return None
+        root = f"{self.path}/data"
+        # Partition values are read with the manifest's types, so the join below is on plain
+        # partition columns. The live commits (one per merge job that still owns a key, a
+        # handful of names, not data) prune superseded commits from the scan.
+        found = self.spark.read.option("basePath", root).parquet(root).schema
+        fields = [f for f in found.fields if f.name not in (self.key, "commit")]
+        schema = T.StructType([*fields, T.StructField("commit", T.StringType()), manifest.schema[self.key]])
+        live = [r[0] for r in manifest.select("commit").distinct().collect()]
+        data = self.spark.read.schema(schema).option("basePath", root).parquet(root).where(F.col("commit").isin(live))
+        m = manifest.select(manifest[self.key].alias("_m_key"), manifest["commit"].alias("_m_commit"))
+        cond = (data["commit"] == m["_m_commit"]) & data[self.key].eqNullSafe(m["_m_key"])
+        return data.join(m, cond, "left_semi").drop("commit")
+
+    def replace(self, df: DataFrame) -> int:
+        """Replace every key present in ``df`` by its rows in ``df``; returns the manifest version."""
+        import uuid
+
+        from pyspark.sql import functions as F
+
+        from pitchflow.operators.sequence import null_safe_join
+
+        commit = uuid.uuid4().hex
+        df.write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.path}/data/commit={commit}")
+        incoming = df.select(self.key).distinct().withColumn("commit", F.lit(commit))
+        current = self.manifests.read()
+        if current is not None:
+            incoming = null_safe_join(current, incoming.select(self.key), [self.key], "left_anti").unionByName(incoming)
+        return self.manifests.commit(incoming)
