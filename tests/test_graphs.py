@@ -125,3 +125,37 @@ def test_archive_metrics_match_model(spark, data_root):
         counts[m] = counts.get(m, 0) + 1
     for m in sums:
         assert sums[m] == pytest.approx(counts[m])
+
+
+@pytest.mark.parametrize("n", [G.WINDOW_PASSES, 3])
+def test_insight_history_matches_model(spark, small, n):
+    import brute
+
+    from pitchflow.plans import telemetry
+
+    good = brute.decode(brute.load(small, "telemetry"))[0]
+    by_match = {}
+    for p in brute.passes(good):
+        by_match.setdefault(p["match_key"], []).append(p)
+    want = {}
+    for key, ps in by_match.items():
+        ps.sort(key=lambda p: (p["ts_ms"], p["partition"], p["offset"]))
+        for as_of in sorted({(p["ts_ms"] // 5000 + 1) * 5000 for p in ps}):
+            window = [p for p in ps if p["ts_ms"] < as_of][-n:]
+            m = metrics_by_key((key, p["from_player"], p["to_player"]) for p in window)
+            tri = {v: t for (_, v), (t, _) in m.items()}
+            inf = {v: i for (_, v), (_, i) in m.items()}
+            want[(key, as_of)] = (len(window), tri, inf, window[-1]["team"])
+    if n == G.WINDOW_PASSES:
+        got = graphs.insight_history(spark, small).collect()
+    else:
+        windows = G.history_windows(telemetry.passes_of(spark, small), graphs.TRIGGER_MS, n)
+        got = G.window_insights(windows, ["match_key", "as_of_ms"]).collect()
+    assert {(r.match_key, r.as_of_ms) for r in got} == set(want)
+    for r in got:
+        n, tri, inf, team = want[(r.match_key, r.as_of_ms)]
+        assert r.n_passes == n and r.possession_team == team
+        assert dict(r.triangles) == tri
+        assert set(r.influence) == set(inf)
+        for v, x in inf.items():
+            assert r.influence[v] == pytest.approx(x, rel=1e-9)
