@@ -11,5 +11,6 @@ from pitchflow.functions.columns import (
     round2,
     safe_divide,
     side_of,
+    sorted_map,
     speed_percent,
 )

@@ -96,3 +96,8 @@ def match_clock(ts_ms: ColumnOrName, start_ms: ColumnOrName) -> Column:
     """Elapsed whole seconds as ``MM:SS``; minutes never wrap (``100:05``)."""
     secs = F.floor((_col(ts_ms) - _col(start_ms)) / 1000)
     return F.format_string("%02d:%02d", F.floor(secs / 60), F.pmod(secs, F.lit(60)))
+
+
+def sorted_map(name: str) -> Column:
+    """The map column ``name`` with its entries in ascending key order (as JSON writes them)."""
+    return F.map_from_entries(F.array_sort(F.map_entries(name))).alias(name)

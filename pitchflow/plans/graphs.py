@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchflow.functions.columns import sorted_map
 from pitchflow.operators import graph as G
 from pitchflow.operators import reports
 from pitchflow.plans.telemetry import frames_of, passes_of
@@ -73,8 +74,8 @@ def encode_insights(history: DataFrame) -> DataFrame:
             F.lit(INSIGHT_TYPE).alias("type"),
             "match_key",
             "as_of_ms",
-            "triangles",
-            "influence",
+            sorted_map("triangles"),
+            sorted_map("influence"),
             F.col("possession_team").alias("possessionTeam"),
         ),
         {"ignoreNullFields": "false"},

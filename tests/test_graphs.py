@@ -159,3 +159,59 @@ def test_insight_history_matches_model(spark, small, n):
         assert set(r.influence) == set(inf)
         for v, x in inf.items():
             assert r.influence[v] == pytest.approx(x, rel=1e-9)
+
+
+def test_encoded_insight_round_trips(spark, small):
+    import json
+
+    history = {(r.match_key, r.as_of_ms): r for r in graphs.insight_history(spark, small).collect()}
+    encoded = graphs.encode_insight(spark, small).collect()
+    assert {(r.match_key, r.as_of_ms) for r in encoded} == set(history)
+    for r in encoded:
+        msg = json.loads(r.value)
+        h = history[(r.match_key, r.as_of_ms)]
+        assert msg["type"] == "graph_metrics" and msg["match_key"] == h.match_key and msg["as_of_ms"] == h.as_of_ms
+        assert msg["triangles"] == dict(h.triangles) and list(msg["triangles"]) == sorted(msg["triangles"])
+        assert msg["influence"] == pytest.approx(dict(h.influence))
+        assert msg["possessionTeam"] == h.possession_team
+
+
+def test_encoding_escapes_names_and_keeps_nulls(spark):
+    # Made-up player ids with a quote and a backslash, and an insight with no team.
+    row = [("7", 5000, 2, {'O"Neil': 1, "b\\c": 0}, {'O"Neil': 1.25, "b\\c": 0.75}, None)]
+    schema = "match_key string, as_of_ms bigint, n_passes bigint, triangles map<string,bigint>, influence map<string,double>, possession_team string"
+    import json
+
+    value = graphs.encode_insights(spark.createDataFrame(row, schema)).first().value
+    msg = json.loads(value)
+    assert msg["possessionTeam"] is None and "possessionTeam" in msg
+    assert msg["triangles"] == {'O"Neil': 1, "b\\c": 0}
+    assert list(msg["influence"]) == sorted(msg["influence"])
+
+
+def test_possession_share_matches_model(spark, small):
+    import math
+
+    import brute
+
+    from pitchflow.plans import telemetry
+
+    good = brute.decode(brute.load(small, "telemetry"))[0]
+    passes = {}
+    for p in brute.passes(good):
+        passes.setdefault(p["match_key"], []).append(p)
+    want = {}
+    for key, fs in brute.by_match(good).items():
+        ps = sorted(passes.get(key, []), key=lambda p: (p["ts_ms"], p["partition"], p["offset"]))
+        home = away = 0
+        for f in fs:
+            team = None
+            for p in ps:
+                if (p["ts_ms"] // 5000 + 1) * 5000 <= f["ts_ms"]:
+                    team = p["team"]
+            home += team == "Home"
+            away += team == "Away"
+        pct = math.floor(home / max(home + away, 1) * 100 + 0.5)
+        want[key] = (home, away, pct, 100 - pct)
+    got = {r.match_key: (r.home_frames, r.away_frames, r.home_pct, r.away_pct) for r in telemetry.possession_share(spark, small).collect()}
+    assert got == want
