@@ -16,9 +16,10 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchflow.llm.texts import with_text_results
+from pitchflow.llm.texts import HashIndex, with_text_results
 from pitchflow.session import read_table
 
 #: How texts are split before merging; a token never crosses a piece.
@@ -46,7 +47,14 @@ class BytePairs:
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(self.lengths)])
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        self._hash_pairs()
+        found = [
+            (self.ranks[token[:k]] << 20 | self.ranks[token[k:]], rank)
+            for token, rank in self.ranks.items()
+            for k in range(1, len(token))
+            if token[:k] in self.ranks and token[k:] in self.ranks
+        ]
+        pairs, self.merged = (np.array(x, np.int64) for x in zip(*found, strict=True))
+        self.pairs = HashIndex(pairs)
         self._pattern = regex.compile(PIECES)
         self._forget()
 
@@ -54,40 +62,10 @@ class BytePairs:
         self.codes: dict[str, int] = {}
         self.ids, self.starts, self.counts = np.zeros(0, np.uint16 if len(self.lengths) < 65536 else np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _hash_pairs(self) -> None:
-        """An open-addressing table from a pair of tokens to the token that joins them."""
-        found = [(self.ranks[t[:k]] << 20 | self.ranks[t[k:]], rank) for t, rank in self.ranks.items() for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
-        keys, values = (np.array(x, np.int64) for x in zip(*found, strict=True))
-        bits = int(len(keys) * 4).bit_length()
-        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys, self.values, self.probes = np.full(1 << bits, -1, np.int64), np.full(1 << bits, _NONE), 0
-        slots = self._slots(keys)
-        while len(keys):
-            free = self.keys[slots] < 0
-            self.keys[slots[free]] = keys[free]  # of several keys with one free slot, one stays
-            won = self.keys[slots] == keys
-            self.values[slots[won]] = values[won]
-            keys, values, slots = keys[~won], values[~won], (slots[~won] + 1) & self.mask
-            self.probes += 1
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or a value above all tokens."""
-        keys = left << 20 | right
-        slots, out = self._slots(keys), np.full(keys.shape, _NONE)
-        open_ = np.arange(keys.size)
-        keys, slots, flat = keys.ravel(), slots.ravel(), out.reshape(-1)
-        for _ in range(self.probes):
-            there = self.keys[slots]
-            same = there == keys
-            flat[open_[same]] = self.values[slots[same]]
-            more = ~same & (there >= 0)
-            if not more.any():
-                break
-            open_, keys, slots = open_[more], keys[more], (slots[more] + 1) & self.mask
-        return out
+        at = self.pairs.find((left << 20 | right).ravel()).reshape(left.shape)
+        return np.where(at >= 0, self.merged[at], _NONE)
 
     def _merge_rows(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each row of tokens as far as it goes; returns the rows and their new sizes."""
@@ -211,27 +189,22 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-_LOADED: dict[str, BytePairs] = {}
-
-
-def loaded(path: str) -> BytePairs:
-    """The encoder of a rank file, kept while the Python worker lives."""
-    if path not in _LOADED:
-        _LOADED[path] = BytePairs(path)
-    return _LOADED[path]
+def sent_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """An encoder for the executors; each Python worker keeps it, with the pieces it has learnt."""
+    return spark.sparkContext.broadcast(BytePairs(vocabulary_path(path)))
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """Add ``ids``, the token ids of each whole text, as an array of ints.
 
     A null or empty text has no ids. Special tokens' names in a text are ordinary text. Input
-    columns named ``ids`` are replaced. The rank file must be readable on the executors.
+    columns named ``ids`` are replaced.
     """
-    path = vocabulary_path(vocabulary)
+    bpe = sent_vocabulary(docs.sparkSession, vocabulary)
 
     def start():
         def ids_of(texts: list[bytes | None]) -> list[pa.Array]:
-            ids, bounds = loaded(path).encode([t and t.decode() for t in texts])
+            ids, bounds = bpe.value.encode([t and t.decode() for t in texts])
             return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))]
 
         return ids_of
@@ -243,13 +216,13 @@ def decode_ids(tokens: DataFrame, ids_col: str = "ids", vocabulary: str | None =
     """Add ``decoded``, the bytes that each row's ids stand for; null ids give empty bytes."""
     from pyspark.sql import types as T
 
-    path, kept = vocabulary_path(vocabulary), tokens.drop("decoded")
+    bpe, kept = sent_vocabulary(tokens.sparkSession, vocabulary), tokens.drop("decoded")
 
     def run(batches):
         for batch in batches:
             lists = pa.compute.fill_null(batch.column(ids_col), pa.scalar([], batch.column(ids_col).type))
             ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            text, at = loaded(path).decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+            text, at = bpe.value.decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
             cut = at[ends]
             decoded = pa.array([text[a:b] for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
@@ -259,11 +232,11 @@ def decode_ids(tokens: DataFrame, ids_col: str = "ids", vocabulary: str | None =
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
-    path = vocabulary_path()
+    sent = sent_vocabulary(spark)
 
     def start():
         def digests(texts: list[bytes | None]) -> list[pa.Array]:
-            bpe = loaded(path)
+            bpe = sent.value
             ids, bounds = bpe.encode([t and t.decode() for t in texts])
             text, at = bpe.decode(ids)
             spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))

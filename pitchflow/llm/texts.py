@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Texts handed over at once hold about this many bytes; one longer text comes alone.
@@ -24,18 +25,33 @@ def with_text_results(
     """
     fields = T.StructType.fromDDL(results).fields
     kept = df.drop(*[f.name for f in fields if f.name != text_col])
-    at = kept.columns.index(text_col)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [*kept.columns, *[f.name for f in fields]]
+
+    def start_rows():
         results_of = start()
+        return lambda part, texts: pa.RecordBatch.from_arrays([*part.columns, *results_of(texts)], names=names)
+
+    return map_text_chunks(kept, text_col, T.StructType([*kept.schema.fields, *fields]), start_rows)
+
+
+def map_text_chunks(
+    df: DataFrame,
+    text_col: str,
+    schema: T.StructType | str,
+    start: Callable[[], Callable[[pa.RecordBatch, list[bytes | None]], pa.RecordBatch]],
+) -> DataFrame:
+    """Make any rows from runs of rows; the function gets the rows and their texts."""
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made_of = start()
         for batch in batches:
             texts = batch.column(at).cast(pa.binary())
             for low, high in chunks(texts):
-                made = results_of(texts.slice(low, high - low).to_pylist())
-                part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*batch.schema.names, *[f.name for f in fields]])
+                yield made_of(batch.slice(low, high - low), texts.slice(low, high - low).to_pylist())
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *fields]))
+    return df.mapInArrow(run, schema)
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
@@ -66,7 +82,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_BASE, _PIECE), _powers(pow(_BASE, -1, 1 << 64), _PIECE)
+def _up_and_down(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base, and of its inverse."""
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -96,6 +114,7 @@ class Words:
     def _pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Hash piece by piece, each ending after a space, so that long texts need little memory."""
         at, end = 0, len(self.text)
+        up, down = _up_and_down(min(_PIECE, end))
         while at < end:
             stop = min(at + _PIECE, end)
             if stop < end:
@@ -105,7 +124,8 @@ class Words:
             inside[1:-1] = b != 0x20
             edges = np.diff(inside)
             s, e = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-            up, down = (_UP, _DOWN) if len(b) <= _PIECE else (_powers(_BASE, len(b)), _powers(pow(_BASE, -1, 1 << 64), len(b)))
+            if len(b) > len(up):
+                up, down = _up_and_down(len(b))
             sums = np.zeros(len(b) + 1, np.uint64)
             np.cumsum((b.astype(np.uint64) + np.uint64(1)) * up[: len(b)], out=sums[1:])
             yield s + at, e + at, mixed((sums[e] - sums[s]) * down[s])
@@ -119,3 +139,56 @@ def doc_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of ``values`` over each text's words."""
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+class HashIndex:
+    """Finds the position of 64-bit values in an array of distinct ones, by open addressing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.probes = keys, 0
+        bits = max(4, (len(keys) * 3).bit_length())
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.at = np.full(1 << bits, -1, np.int32)
+        left = np.arange(len(keys), dtype=np.int32)
+        slots = self._slots(keys)
+        while len(left):
+            free = self.at[slots] < 0
+            self.at[slots[free]] = left[free]  # of several keys for one free slot, one stays
+            lost = self.at[slots] != left
+            left, slots = left[lost], (slots[lost] + 1) & self.mask
+            self.probes += 1
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(_BASE)) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1, np.int32)
+        slots = self._slots(keys)
+        out = self.at[slots]
+        open_ = np.flatnonzero((out >= 0) & (self.keys[out] != keys))
+        slots = slots[open_]
+        while len(open_):
+            slots = (slots + 1) & self.mask
+            there = self.at[slots]
+            out[open_] = there
+            more = (there >= 0) & (self.keys[there] != keys[open_])
+            open_, slots = open_[more], slots[more]
+        return out
+
+
+def most_frequent(counts: DataFrame, n_col: str, at_most: int) -> DataFrame:
+    """The rows with the largest counts, cut where no more than ``at_most`` remain.
+
+    The cut lies between two classes of counts, each a 16th of a doubling wide.
+    """
+    size = F.floor(F.log2(F.col(n_col)) * 16)
+    classes = counts.groupBy(size.alias("size")).count().collect()
+    total, least = 0, None
+    for row in sorted(classes, key=lambda r: -r["size"]):
+        total += row["count"]
+        if total > at_most:
+            break
+        least = row["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchflow.llm.bpe import loaded, vocabulary_path
+from pitchflow.llm.bpe import sent_vocabulary
 from pitchflow.llm.texts import with_text_results
 from pitchflow.session import read_table
 
@@ -64,13 +64,13 @@ def count_section_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule is one of {RULES}")
-    path = vocabulary_path(vocabulary)
+    sent = sent_vocabulary(docs.sparkSession, vocabulary)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.int64())]))
 
     def start():
         def counted(texts: list[bytes | None]) -> list[pa.Array]:
             strings = [(t or b"").decode() for t in texts]
-            bpe = loaded(path)
+            bpe = sent.value
             ids, bounds = bpe.encode(strings)
             ends = np.cumsum(bpe.lengths[ids])
             rows, bounds_of_rows, begins = [], [0], 0
