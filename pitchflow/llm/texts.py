@@ -192,3 +192,40 @@ def most_frequent(counts: DataFrame, n_col: str, at_most: int) -> DataFrame:
             break
         least = row["size"]
     return counts.where(F.lit(False) if least is None else size >= least)
+
+
+_BLOCK = 1 << 14
+
+
+def sum_arrays(df: DataFrame, size: int, start: Callable[[], Callable[[pa.RecordBatch, np.ndarray], None]]) -> np.ndarray:
+    """Let each task add its rows to an array of ``size`` numbers, and sum these arrays.
+
+    Only cells that aren't zero are sent, and blocks of cells are summed apart from each other;
+    the driver gets ``size`` numbers at most.
+    """
+
+    def rows(block: list[int], cells: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), pa.array(cells, pa.binary()), pa.array(counts, pa.binary())], names=["block", "cells", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, add = np.zeros(size, np.int64), start()
+        for batch in batches:
+            add(batch, total)
+        cells = np.flatnonzero(total)
+        cuts = np.searchsorted(cells, np.arange(0, size + _BLOCK, _BLOCK))
+        for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            if low < high:
+                own = cells[low:high]
+                yield rows([k], [(own - k * _BLOCK).astype(np.int32).tobytes()], [total[own].tobytes()])
+
+    def merge(table: pa.Table) -> pa.Table:
+        total = np.zeros(_BLOCK, np.int64)
+        for cells, counts in zip(table.column("cells").to_pylist(), table.column("counts").to_pylist(), strict=True):
+            total[np.frombuffer(cells, np.int32)] += np.frombuffer(counts, np.int64)
+        own = np.flatnonzero(total).astype(np.int32)
+        return pa.Table.from_batches([rows([table.column("block")[0].as_py()], [own.tobytes()], [total[own].tobytes()])])
+
+    schema, out = "block int, cells binary, counts binary", np.zeros(size, np.int64)
+    for row in df.mapInArrow(run, schema).groupBy("block").applyInArrow(merge, schema).collect():
+        out[np.frombuffer(row["cells"], np.int32) + row["block"] * _BLOCK] = np.frombuffer(row["counts"], np.int64)
+    return out
