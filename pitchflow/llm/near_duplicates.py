@@ -250,8 +250,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     n-grams and is alone. Rows with a null id take part, and have their group's smallest id, or
     null. Rows that repeat an id stay separate rows, each grouped by its own text.
     """
+    rows = _with_roots(docs.select(id_col, text_col), text_col)
+    lowest = rows.where("root is not null").groupBy("root").agg(F.min(id_col).alias("component_id"))
+    return rows.join(lowest, "root", "left").select(id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
+
+
+def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
+    """Each row without its text, but with ``n_shingles`` and ``root``, a number for its group."""
     shared_dir(docs.sparkSession)
-    docs = docs.select(id_col, text_col)
     frequent = docs.sparkSession.sparkContext.broadcast(HashIndex(frequent_ngrams(docs, text_col)))
     rows = _described(docs, text_col, frequent).checkpoint()
     in_group = Window.partitionBy("ngram")
@@ -276,9 +282,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     more = _compared(docs, text_col, rest)
     linked = roots(links.unionByName(more))
 
-    rows = rows.select(id_col, "n_shingles", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = rows.where("root is not null").groupBy("root").agg(F.min(id_col).alias("component_id"))
-    return rows.join(lowest, "root", "left").select(id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
+    return rows.drop("rare", "point").join(linked, "node", "left").withColumn("root", part).drop("node")
 
 
 def first_pairs(shared: DataFrame) -> DataFrame:
@@ -291,14 +295,16 @@ def _grouped(rows: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop all near duplicates of a document with a smaller id; columns stay as they are.
+    """Keep the document with the smallest id of each group; columns stay as they are.
 
-    Of rows with the same id and text one stays. Rows with a null id stay only if nothing else
-    in their group does.
+    A document without an id stays only if no other of its group has one. Documents without words
+    are no one's duplicates and stay. Of rows that repeat both id and text one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept[id_col]), "left_semi").dropDuplicates([id_col])
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
+    rows = _with_roots(keyed.select(id_col, "_text_key", text_col), text_col)
+    order = F.struct(F.col(id_col).isNull().alias("a"), F.col(id_col).alias("b"), F.col("_text_key").alias("c"))
+    kept = rows.where("root is not null").groupBy("root").agg(F.min(order).alias("k")).select("k.b", "k.c").unionAll(rows.where("root is null").select(F.col(id_col).alias("b"), F.col("_text_key").alias("c")))
+    return keyed.join(kept, F.col(id_col).eqNullSafe(F.col("b")) & (F.col("_text_key") == F.col("c")), "left_semi").dropDuplicates([id_col, "_text_key"]).drop("_text_key")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -170,11 +170,11 @@ class Network:
             p[name] -= (rate * (m / (1 - 0.9 ** moments["steps"])) / (np.sqrt(v / (1 - 0.99 ** moments["steps"])) + 1e-7)).astype(np.float32)
 
 
-def train(texts: list[bytes | None], labels: list[int], prior: float = 0.0, rounds: int = 6, seed: int = 0) -> Network:
+def train(texts: list[bytes | None], labels: list[int], prior: float = 0.0, steps: int = 150, seed: int = 0) -> Network:
     """Train on labelled texts: in each round, on every text's most toxic window so far and another.
 
     A text's label holds for its most toxic window; of a text that isn't toxic, it holds for all.
-    ``prior`` is added to the log odds where toxic texts are rarer than among these.
+    Rounds go on until ``steps`` steps are made. ``prior`` is added to the log odds where toxic texts are rarer than among these.
     """
     net, rng, y = Network(seed), np.random.default_rng(seed), np.array(labels, np.int64)
     if not len(y) or y.min() == y.max():
@@ -192,13 +192,14 @@ def train(texts: list[bytes | None], labels: list[int], prior: float = 0.0, roun
     net.p["word"][:, 0] = odds / 2
     scores = np.append(odds, -9)[slots].max(axis=1)
     full, moments = np.flatnonzero(w.per_text), {}
-    for _ in range(rounds):
+    batch = int(np.clip(len(full) // 12, 32, 256))
+    while moments.get("steps", 0) < steps:
         best = np.array([w.first[i] + scores[w.first[i] : w.first[i + 1]].argmax() for i in full])
         clean = full[y[full] == 0]
         other = w.first[clean] + rng.integers(0, w.per_text[clean])
         rows = rng.permutation(np.concatenate([best, other]))
-        for at in range(0, len(rows), 256):
-            own = rows[at : at + 256]
+        for at in range(0, len(rows), batch):
+            own = rows[at : at + batch]
             net.learn(w, own, y[w.text[own]], moments)
         scores = net.scores(w)
     best = w.best(scores)[full]
