@@ -8,8 +8,7 @@ corners over the points finds, in each group, the texts that can be similar enou
 are then compared by their whole n-gram sets.
 
 Large groups of near copies would give a pair for any two of them. So each text is first compared
-with one other of its group only, and in a second pass texts are compared only if they aren't
-connected yet.
+with one other only, and in a second pass texts are compared only if they aren't connected yet.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ from pitchflow.session import read_table, shared_dir
 WORDS = 5
 #: Texts are linked from this Jaccard similarity on, in hundredths.
 SIMILARITY = 75
-#: Classes of n-grams whose counts make a text's point.
-CLASSES = 64
+#: Classes of n-grams whose counts make a text's point in the tree, as a power of 2. For longer
+#: texts the classes are split further, to two n-grams at most on average, before a pair is compared.
+CLASS_BITS = 6
 #: At most so many n-grams are known as frequent. This changes only the order in which n-grams are
 #: tried, never what is found.
 FREQUENT = 500_000
@@ -52,7 +52,10 @@ def ngram_sets(texts: list[bytes | None]) -> list[np.ndarray]:
     out = []
     for low, high in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         n = min(WORDS, high - low)
-        out.append(np.unique(mixed(runs[n][low : high - n + 1] + np.uint64(n))) if n else np.zeros(0, np.uint64))
+        ngrams = np.sort(mixed(runs[n][low : high - n + 1] + np.uint64(n))) if n else np.zeros(0, np.uint64)
+        new = np.ones(len(ngrams), bool)
+        np.not_equal(ngrams[1:], ngrams[:-1], out=new[1:])
+        out.append(ngrams[new])
     return out
 
 
@@ -107,7 +110,7 @@ def _described(docs: DataFrame, text_col: str, frequent: Broadcast) -> DataFrame
                     seen.add(nodes[-1])
                     share = len(s) + (-SIMILARITY * len(s) // 100) + 1
                     rare.append(_rare_first(s, frequent.value)[:share].astype(np.int64))
-                    points.append(np.bincount((s >> np.uint64(32)) % np.uint64(CLASSES), minlength=CLASSES).astype("<u4").tobytes())
+                    points.append(_packed(s))
                 else:
                     rare.append(None)
                     points.append(None)
@@ -120,6 +123,31 @@ def _described(docs: DataFrame, text_col: str, frequent: Broadcast) -> DataFrame
     return map_text_chunks(docs, text_col, schema, start)
 
 
+def _packed(ngrams: np.ndarray) -> bytes:
+    """The set's size and the counts of its classes, as bytes; 255 stands for any larger count."""
+    bits = max(CLASS_BITS, (len(ngrams) // 2).bit_length())
+    counts = np.bincount((ngrams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.uint32(len(ngrams)).tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _unpacked(point: bytes) -> tuple[int, np.ndarray]:
+    """A set's size, and class counts that are never too small."""
+    counts = np.frombuffer(point, np.uint8, offset=4).astype(np.int32)
+    counts[counts == 255] = 1 << 20
+    return int(np.frombuffer(point, np.uint32, 1)[0]), counts
+
+
+def _folded(counts: np.ndarray, classes: int) -> np.ndarray:
+    """The counts of fewer classes."""
+    return counts.reshape(classes, -1).sum(axis=1)
+
+
+def _may_match(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> bool:
+    """Whether two sets can be similar enough, by their finest common classes."""
+    n = min(len(a[1]), len(b[1]))
+    return np.minimum(_folded(a[1], n), _folded(b[1], n)).sum() >= _needed(a[0], b[0])
+
+
 def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """N-grams that sets of these sizes must share to be linked."""
     return -((a + b) * -SIMILARITY // (100 + SIMILARITY))
@@ -128,37 +156,35 @@ def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class CountTree:
     """Points packed into a tree; each node knows its points' largest counts and smallest size."""
 
-    def __init__(self, points: np.ndarray):
-        order = np.lexsort([*points[:, :2].T, points.sum(axis=1)])
-        self.levels = [(points[order], points[order].sum(axis=1))]
-        self.order = order
+    def __init__(self, sizes: np.ndarray, counts: np.ndarray):
+        self.order = np.lexsort([*counts[:, :2].T, sizes])
+        self.levels = [(sizes[self.order], counts[self.order])]
         while len(self.levels[-1][0]) > FANOUT:
-            top, size = self.levels[-1]
+            size, top = self.levels[-1]
             cuts = np.arange(0, len(top), FANOUT)
-            self.levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(size, cuts)))
+            self.levels.append((np.minimum.reduceat(size, cuts), np.maximum.reduceat(top, cuts)))
 
-    def within_reach(self, point: np.ndarray) -> np.ndarray:
+    def within_reach(self, size: int, counts: np.ndarray) -> np.ndarray:
         """The points that can be similar enough to this one."""
-        size, nodes = point.sum(), np.arange(len(self.levels[-1][0]))
+        nodes = np.arange(len(self.levels[-1][0]))
         for k in range(len(self.levels) - 1, -1, -1):
-            top, least = self.levels[k]
-            nodes = nodes[np.minimum(top[nodes], point).sum(axis=1) >= _needed(least[nodes], size)]
+            least, top = self.levels[k]
+            nodes = nodes[np.minimum(top[nodes], counts).sum(axis=1) >= _needed(least[nodes], size)]
             if k:
-                below = len(self.levels[k - 1][0])
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                nodes = nodes[nodes < below]
+                nodes = nodes[nodes < len(self.levels[k - 1][0])]
         return self.order[nodes]
 
 
-def _group_pairs(points: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a group's points in reach of each other whose parts differ."""
-    if len(points) <= FANOUT:
-        a, b = np.triu_indices(len(points), 1)
-        near = np.minimum(points[a], points[b]).sum(axis=1) >= _needed(points[a].sum(axis=1), points[b].sum(axis=1))
+    if len(sizes) <= FANOUT:
+        a, b = np.triu_indices(len(sizes), 1)
+        near = np.minimum(counts[a], counts[b]).sum(axis=1) >= _needed(sizes[a], sizes[b])
     else:
-        tree = CountTree(points)
-        found = [tree.within_reach(p) for p in points]
-        a, b = np.repeat(np.arange(len(points)), [len(f) for f in found]), np.concatenate(found)
+        tree = CountTree(sizes, counts)
+        found = [tree.within_reach(*p) for p in zip(sizes.tolist(), counts, strict=True)]
+        a, b = np.repeat(np.arange(len(sizes)), [len(f) for f in found]), np.concatenate(found)
         near = a < b
     near &= parts[a] != parts[b]
     return a[near], b[near]
@@ -178,12 +204,14 @@ def _search(rows: DataFrame) -> DataFrame:
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1, [len(groups)]])
             whole = len(cuts) - 1 if batch is None else len(cuts) - 2  # the last group may go on
             node, part = rows_.column("node").to_numpy(), rows_.column("part").to_numpy()
-            points = np.frombuffer(b"".join(rows_.column("point").to_pylist()), "<u4").reshape(-1, CLASSES).astype(np.int64)
+            points = [_unpacked(p) for p in rows_.column("point").to_pylist()]
+            sizes, counts = np.array([n for n, _ in points]), np.array([_folded(c, 1 << CLASS_BITS) for _, c in points])
             pairs = []
             for low, high in zip(cuts[:whole], cuts[1 : whole + 1], strict=True):
-                a, b = _group_pairs(points[low:high], part[low:high])
-                pairs += zip(node[low:high][a].tolist(), node[low:high][b].tolist(), strict=True)
-            new = {(min(p), max(p)) for p in pairs} - given
+                a, b = _group_pairs(sizes[low:high], counts[low:high], part[low:high])
+                pairs += zip((a + low).tolist(), (b + low).tolist(), strict=True)
+            tried = {(min(node[i], node[j]), max(node[i], node[j])): (i, j) for i, j in pairs}
+            new = {p for p, (i, j) in tried.items() if p not in given and _may_match(points[i], points[j])}
             given = new if len(given) > 1_000_000 else given | new
             if new:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*new, strict=True)], names=["a", "b"])
@@ -269,27 +297,27 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
         .checkpoint()
     )
     points = rows.where("point is not null").groupBy("node").agg(F.first("point").alias("point")).checkpoint()
-    first = shared.where("node != low").select("node", "low").distinct()
+    # First each text is compared with the one that it shares most of these n-grams with, of the
+    # first ones of its groups.
+    first = shared.where("node != low").groupBy("node", "low").count().groupBy("node").agg(F.max_by("low", F.struct("count", "low")).alias("low")).checkpoint()
     ends = F.array(F.struct(F.col("node"), F.lit(0).alias("part")), F.struct(F.col("low").alias("node"), F.lit(1).alias("part")))
-    first = first.select(F.xxhash64("node", "low").alias("ngram"), F.explode(ends).alias("end")).select("ngram", "end.*").join(points, "node")
-    links = _compared(docs, text_col, _search(_grouped(first)).checkpoint()).checkpoint()
+    ends = first.select(F.xxhash64("node", "low").alias("ngram"), F.explode(ends).alias("end")).select("ngram", "end.*").join(points, "node")
+    links = _compared(docs, text_col, _search(_grouped(ends)).checkpoint()).checkpoint()
     linked = roots(links)
 
+    # Then all others that aren't connected yet; of n-grams that the same texts share, one is enough.
     part = F.coalesce("root", "node")
     labelled = shared.select("ngram", "node").distinct().join(linked, "node", "left").select("ngram", "node", part.alias("part"))
-    several = labelled.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select("ngram")
-    rest = _search(_grouped(labelled.join(several, "ngram").join(points, "node"))).join(first_pairs(shared), ["a", "b"], "left_anti").checkpoint()
+    members = labelled.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("of"))
+    several = members.where("low < high").groupBy("n", "of").agg(F.min("ngram").alias("ngram")).select("ngram")
+    compared = first.select(F.least("node", "low").alias("a"), F.greatest("node", "low").alias("b"))
+    rest = _search(_grouped(labelled.join(several, "ngram").join(points, "node"))).join(compared, ["a", "b"], "left_anti").checkpoint()
     more = _compared(docs, text_col, rest)
     linked = roots(links.unionByName(more))
 
     return rows.drop("rare", "point").join(linked, "node", "left").withColumn("root", part).drop("node")
 
 
-def first_pairs(shared: DataFrame) -> DataFrame:
-    """The pairs of the first pass, which needn't be compared again."""
-    return shared.where("node != low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-
-
 def _grouped(rows: DataFrame) -> DataFrame:
     return rows.select("ngram", "node", F.col("part").cast("long").alias("part"), "point").repartition("ngram").sortWithinPartitions("ngram")
 
