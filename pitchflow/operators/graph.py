@@ -133,7 +133,8 @@ def _local_metrics(edges: DataFrame, keys: Sequence[str], tol: float, reset: flo
     key_names = list(keys)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([pdf["from_player"], pdf["to_player"]], ignore_index=True))
+        codes, names = pd.factorize(pd.concat([pdf["from_player"], pdf["to_player"]], ignore_index=True), use_na_sentinel=False)
+        names = [None if pd.isna(n) else n for n in names]  # players without an id count as one player
         m = len(pdf)
         tri, inf = _solve_graph(codes[:m], codes[m:], len(names), tol, reset)
         out = pd.DataFrame({"player_id": np.asarray(names, dtype=object), "triangles": tri, "influence": inf})

@@ -19,13 +19,15 @@ from pitchflow.streaming.replay import replay_topic
 from pitchflow.streaming.sinks import BATCH, read_latest
 from pitchflow.streaming.sources import read_topic_files
 
-REPLAY_FILES = 4
+#: A recording is cut into at least so many slices, and none has many more messages than this.
+REPLAY_FILES, REPLAY_MESSAGES = 4, 20_000
 
 
-def replayed_stream(spark: SparkSession, base_dir: str, table: str, files: int = REPLAY_FILES) -> DataFrame:
-    """Stream a topic table as a replay, one slice per micro-batch."""
+def replayed_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Stream a topic table as a replay, one slice per micro-batch; longer recordings have more slices."""
     path = scratch_path(spark, f"{table}-replay")
-    replay_topic(read_table(spark, base_dir, table), path, files)
+    records = read_table(spark, base_dir, table)
+    replay_topic(records, path, max(REPLAY_FILES, -(-records.count() // REPLAY_MESSAGES)))
     return read_topic_files(spark, path, max_files_per_trigger=1)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchflow.session import read_table, scratch_path
+from pitchflow.streaming.replay import replay_topic
 from pitchflow.sources import match_sheet as ms
 from pitchflow.sources import tracking_csv as tc
 from pitchflow.tables import KeyedReplaceTable
@@ -81,6 +82,10 @@ def csv_alignment_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: Frames of one match that are written by one task, so that files follow the data's size.
+FRAMES_PER_FILE = 200_000
+
+
 def csv_ingest_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest every file pair: write the frames partitioned by match and the dropped-line counts.
 
@@ -88,39 +93,60 @@ def csv_ingest_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = lines_of(spark, base_dir)
     base = scratch_path(spark, "csv_ingest")
-    tc.ingest_frames(lines).write.partitionBy("match_id").parquet(f"{base}/frames")
+    found = tc.ingest_frames(lines).select("match_id", "frame_id", "ts_ms", "ball", "ball_imputed", "players")
+    span = F.floor(F.col("frame_id") / FRAMES_PER_FILE)
+    found.repartition("match_id", span).write.partitionBy("match_id").parquet(f"{base}/frames")
     tc.dropped_line_counts(lines).write.parquet(f"{base}/dropped")
-    frames = spark.read.parquet(f"{base}/frames")
+    frames = spark.read.schema(found.schema).parquet(f"{base}/frames")
     return frames.select("match_id", "frame_id", "ts_ms", "ball", "ball_imputed", "players")
 
 
-def merge_match_frames(spark: SparkSession, table_path: str, frames: DataFrame) -> DataFrame:
-    """Replace, in the frames table at ``table_path``, all rows of the matches in ``frames``.
+def merge_match_frames(spark: SparkSession, table_path: str, frames: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Replace, in the frames table at ``table_path``, all rows of ``matches`` (``match_id``).
+
+    Without ``matches``, those that have ``frames`` are meant.
 
     Frames of a re-ingested match that are no longer produced are deleted; other matches are
     untouched and are not rewritten; merging the same files again leaves the table unchanged.
     """
     cols = ["match_id", "frame_id", "ts_ms", "ball", "ball_imputed", "players"]
-    table = KeyedReplaceTable(spark, table_path, "match_id")
-    table.replace(frames.select(*cols))
+    frames = frames.select(*cols)
+    table = KeyedReplaceTable(spark, table_path, frames.schema, "match_id")
+    table.replace(frames.repartition("match_id", F.floor(F.col("frame_id") / FRAMES_PER_FILE)), matches)
     return table.read().select(*cols)
 
 
 def csv_frames_merge(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
     """Merge freshly ingested files into a frames table match group by match group, then re-merge one group."""
-    frames = tc.ingest_frames(lines_of(spark, base_dir))
+    lines = lines_of(spark, base_dir)
+    frames, matches = tc.ingest_frames(lines), tc.split_lines(lines).select("match_id")
     path = scratch_path(spark, "frames_table")
     group = F.pmod(F.xxhash64("match_id"), F.lit(batches))
     out = None
-    for b in range(batches):
-        out = merge_match_frames(spark, path, frames.where(group == b))
-    out = merge_match_frames(spark, path, frames.where(group == 0))
+    for b in [*range(batches), 0]:
+        out = merge_match_frames(spark, path, frames.where(group == b), matches.where(group == b))
     return out
 
 
+#: Frames that are replayed at once, at most about.
+REPLAY_FRAMES = 50_000
+
+
 def csv_replay_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingested frames as telemetry messages in frame order per match."""
-    return tc.telemetry_messages(tc.ingest_frames(lines_of(spark, base_dir)))
+    """Publish ingested frames as telemetry messages and replay them, in frame order per match.
+
+    The messages are written as a topic folder in slices of a bounded number of frames; a stream
+    then takes one slice at a time. Returns the replayed messages.
+    """
+    base = scratch_path(spark, "csv_replay")
+    made = tc.telemetry_messages(tc.ingest_frames(lines_of(spark, base_dir)))
+    made.write.parquet(f"{base}/messages")
+    messages = spark.read.schema(made.schema).parquet(f"{base}/messages")
+    replay_topic(messages, f"{base}/topic", 1 + messages.count() // REPLAY_FRAMES, order=("match_id", "seq"))
+    slices = spark.readStream.schema(made.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/topic")
+    sink = slices.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
+    sink.trigger(availableNow=True).start(f"{base}/replayed").awaitTermination()
+    return spark.read.schema(made.schema).parquet(f"{base}/replayed")
 
 
 def csv_ball_imputation(spark: SparkSession, base_dir: str) -> DataFrame:

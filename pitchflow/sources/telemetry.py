@@ -53,6 +53,7 @@ def parse_frames(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         m=parsed,
     )
     empty = F.col("value").isNull() | (F.length("value") == 0)
+    closed = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")  # from_json ignores what follows the object
     utf8 = F.is_valid_utf8(F.col("value").cast("string"))
     # Only records whose typed parse failed need the object-shape parse.
     shape = F.from_json(text, schemas.OBJECT_SHAPE, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
@@ -66,7 +67,7 @@ def parse_frames(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     def reason_of(df):
         return (
             F.when(empty, F.lit("empty"))
-            .when(~utf8 | ~is_object, F.lit("not_json"))
+            .when(~utf8 | ~closed | ~is_object, F.lit("not_json"))
             .when(F.col("m.timestamp").isNull(), F.lit("bad_timestamp"))
             .when(~ball_ok, F.lit("bad_ball"))
             .when(F.coalesce(F.size("players"), F.lit(-1)) < 1, F.lit("no_players"))

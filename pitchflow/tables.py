@@ -9,6 +9,7 @@ sees half a merge.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 _MARKER = "_PUBLISHED"
 
@@ -68,34 +69,35 @@ class KeyedReplaceTable:
     id, so a failed attempt's files are never reused or overwritten, and stay invisible.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self.key = key
         self.manifests = VersionedTable(spark, f"{self.path}/manifest")
 
     def read(self) -> DataFrame | None:
         from pyspark.sql import functions as F
-        from pyspark.sql import types as T
 
         manifest = self.manifests.read()
         if manifest is None:
             return None
         root = f"{self.path}/data"
-        # Partition values are read with the manifest's types, so the join below is on plain
-        # partition columns. The live commits (one per merge job that still owns a key, a
-        # handful of names, not data) prune superseded commits from the scan.
-        found = self.spark.read.option("basePath", root).parquet(root).schema
-        fields = [f for f in found.fields if f.name not in (self.key, "commit")]
-        schema = T.StructType([*fields, T.StructField("commit", T.StringType()), manifest.schema[self.key]])
+        # The table's own schema is used, so that commits without rows can be read too. The live
+        # commits (one per merge job that still owns a key, a handful of names, not data) prune
+        # superseded commits from the scan.
+        schema = StructType([*self.schema.fields, StructField("commit", StringType())])
         live = [r[0] for r in manifest.select("commit").distinct().collect()]
         data = self.spark.read.schema(schema).option("basePath", root).parquet(root).where(F.col("commit").isin(live))
         m = manifest.select(manifest[self.key].alias("_m_key"), manifest["commit"].alias("_m_commit"))
         cond = (data["commit"] == m["_m_commit"]) & data[self.key].eqNullSafe(m["_m_key"])
         return data.join(m, cond, "left_semi").drop("commit")
 
-    def replace(self, df: DataFrame) -> int:
-        """Replace every key present in ``df`` by its rows in ``df``; returns the manifest version."""
+    def replace(self, df: DataFrame, keys: DataFrame | None = None) -> int:
+        """Replace the rows of all ``keys`` by those in ``df``; returns the manifest version.
+
+        ``keys`` are by default those that ``df`` has. A key without rows in ``df`` loses its rows.
+        """
         import uuid
 
         from pyspark.sql import functions as F
@@ -103,8 +105,8 @@ class KeyedReplaceTable:
         from pitchflow.operators.sequence import null_safe_join
 
         commit = uuid.uuid4().hex
-        df.write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.path}/data/commit={commit}")
-        incoming = df.select(self.key).distinct().withColumn("commit", F.lit(commit))
+        df.select(self.schema.names).write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.path}/data/commit={commit}")
+        incoming = (df if keys is None else keys).select(F.col(self.key).cast(self.schema[self.key].dataType).alias(self.key)).distinct().withColumn("commit", F.lit(commit))
         current = self.manifests.read()
         if current is not None:
             incoming = null_safe_join(current, incoming.select(self.key), [self.key], "left_anti").unionByName(incoming)
