@@ -100,14 +100,16 @@ def _kinds_of_sample(docs: DataFrame, text_col: str, lexicon: Lexicon, n_docs: i
 
     sample = docs.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(max(1, n_docs // KIND_SAMPLE))) == 0).limit(2 * KIND_SAMPLE)
     rows = with_text_results(sample, text_col, "told binary", start).select("told").toArrow().column("told").to_pylist()
-    counts = np.array([np.frombuffer(r, np.int32) for r in rows], np.float64).reshape(-1, size)
-    counts = counts[np.lexsort(counts.T)] if size else counts
+    if not rows or not size:
+        return np.zeros((size, 1), np.float32)
+    counts = np.array([np.frombuffer(r, np.int32) for r in rows], np.float64)
+    counts = counts[np.lexsort(counts.T)]
     kinds = counts[np.random.default_rng(0).permutation(len(counts))[:KINDS]]
     for _ in range(12):
         kinds = np.log((kinds + 0.1) / (kinds + 0.1).sum(axis=1, keepdims=True))
-        nearest = (counts @ kinds.T).argmax(axis=1) if len(counts) else np.zeros(0, int)
-        kinds = np.array([counts[nearest == k].sum(axis=0) for k in range(len(kinds))]).reshape(-1, size)
-    return np.log((kinds + 0.1) / (kinds + 0.1).sum(axis=1, keepdims=True)).T.astype(np.float32).reshape(size, -1)
+        nearest = (counts @ kinds.T).argmax(axis=1)
+        kinds = np.array([counts[nearest == k].sum(axis=0) for k in range(len(kinds))])
+    return np.log((kinds + 0.1) / (kinds + 0.1).sum(axis=1, keepdims=True)).T.astype(np.float32)
 
 
 def _count_by_kind(docs: DataFrame, text_col: str, lexicon: Lexicon, telling: np.ndarray) -> np.ndarray:
@@ -162,7 +164,8 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
     empty text is only an end. Adds ``n_tokens`` (with the end), ``n_known`` (tokens that occur in
     the training texts), ``train_tokens``, ``base_score`` (log10 probability by smoothed word
     counts alone), ``score`` (log10 probability by the model) and ``bits_per_byte`` (of the words
-    and one separator for each). Other columns stay; those named like a result are replaced.
+    and one separator for each). The text itself is left out; other columns stay, and those named
+    like a result are replaced.
     Repeated rows are learnt from and scored as often as they occur.
     """
     spark = docs.sparkSession
@@ -180,8 +183,6 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
     by_kind = _count_by_kind(training, text_col, lexicon, _kinds_of_sample(training, text_col, lexicon, n_docs)).astype(np.float64)
 
     overall = (by_kind.sum(axis=1, keepdims=True) + 0.5) / (by_kind.sum() + 0.5 * len(by_kind))
-    if not by_kind.shape[1]:
-        by_kind = np.zeros((len(by_kind), 1))
     types = (by_kind > 0).sum(axis=0) + 1
     lexicon.kinds = np.log((by_kind + types * overall) / (by_kind.sum(axis=0) + types)).astype(np.float32)
     prior = np.log((by_kind[lexicon.end] + 1) / (by_kind[lexicon.end] + 1).sum())

@@ -8,7 +8,8 @@ corners over the points finds, in each group, the texts that can be similar enou
 are then compared by their whole n-gram sets.
 
 Large groups of near copies would give a pair for any two of them. So each text is first compared
-with one other only, and in a second pass texts are compared only if they aren't connected yet.
+with one other only, then with the closest ones, and only texts that aren't connected by then are
+all compared.
 """
 
 from __future__ import annotations
@@ -176,8 +177,8 @@ class CountTree:
         return self.order[nodes]
 
 
-def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a group's points in reach of each other whose parts differ."""
+def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a group's points in reach of each other whose parts differ, or each point's closest one."""
     if len(sizes) <= FANOUT:
         a, b = np.triu_indices(len(sizes), 1)
         near = np.minimum(counts[a], counts[b]).sum(axis=1) >= _needed(sizes[a], sizes[b])
@@ -187,10 +188,17 @@ def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tu
         a, b = np.repeat(np.arange(len(sizes)), [len(f) for f in found]), np.concatenate(found)
         near = a < b
     near &= parts[a] != parts[b]
-    return a[near], b[near]
+    a, b = a[near], b[near]
+    if closest and len(a):
+        rest = np.minimum(counts[a], counts[b]).sum(axis=1) / (sizes[a] + sizes[b])
+        order = np.argsort(-rest, kind="stable")
+        both, pair = np.stack([a[order], b[order]], axis=1).ravel(), np.repeat(order, 2)
+        chosen = np.unique(pair[np.unique(both, return_index=True)[1]])
+        a, b = a[chosen], b[chosen]
+    return a, b
 
 
-def _search(rows: DataFrame) -> DataFrame:
+def _search(rows: DataFrame, closest: bool = False) -> DataFrame:
     """Pairs ``a`` and ``b`` to compare in each group of ``ngram``; rows have node, part and point."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +216,7 @@ def _search(rows: DataFrame) -> DataFrame:
             sizes, counts = np.array([n for n, _ in points]), np.array([_folded(c, 1 << CLASS_BITS) for _, c in points])
             pairs = []
             for low, high in zip(cuts[:whole], cuts[1 : whole + 1], strict=True):
-                a, b = _group_pairs(sizes[low:high], counts[low:high], part[low:high])
+                a, b = _group_pairs(sizes[low:high], counts[low:high], part[low:high], closest)
                 pairs += zip((a + low).tolist(), (b + low).tolist(), strict=True)
             tried = {(min(node[i], node[j]), max(node[i], node[j])): (i, j) for i, j in pairs}
             new = {p for p, (i, j) in tried.items() if p not in given and _may_match(points[i], points[j])}
@@ -305,15 +313,17 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
     links = _compared(docs, text_col, _search(_grouped(ends)).checkpoint()).checkpoint()
     linked = roots(links)
 
-    # Then all others that aren't connected yet; of n-grams that the same texts share, one is enough.
+    # Then with the closest text of each group that it isn't connected with yet, and at last with
+    # all of these. Of n-grams that the same texts share, one is enough.
     part = F.coalesce("root", "node")
-    labelled = shared.select("ngram", "node").distinct().join(linked, "node", "left").select("ngram", "node", part.alias("part"))
-    members = labelled.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("of"))
-    several = members.where("low < high").groupBy("n", "of").agg(F.min("ngram").alias("ngram")).select("ngram")
     compared = first.select(F.least("node", "low").alias("a"), F.greatest("node", "low").alias("b"))
-    rest = _search(_grouped(labelled.join(several, "ngram").join(points, "node"))).join(compared, ["a", "b"], "left_anti").checkpoint()
-    more = _compared(docs, text_col, rest)
-    linked = roots(links.unionByName(more))
+    for closest in (True, False):
+        labelled = shared.select("ngram", "node").distinct().join(linked, "node", "left").select("ngram", "node", part.alias("part"))
+        members = labelled.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("of"))
+        several = members.where("low < high").groupBy("n", "of").agg(F.min("ngram").alias("ngram")).select("ngram")
+        rest = _search(_grouped(labelled.join(several, "ngram").join(points, "node")), closest).join(compared, ["a", "b"], "left_anti").checkpoint()
+        links, compared = links.unionByName(_compared(docs, text_col, rest)).checkpoint(), compared.unionByName(rest)
+        linked = roots(links)
 
     return rows.drop("rare", "point").join(linked, "node", "left").withColumn("root", part).drop("node")
 
