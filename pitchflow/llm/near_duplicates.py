@@ -30,8 +30,8 @@ from pitchflow.session import read_table, shared_dir
 WORDS = 5
 #: Texts are linked from this Jaccard similarity on, in hundredths.
 SIMILARITY = 75
-#: Classes of n-grams whose counts make a text's point in the tree, as a power of 2. For longer
-#: texts the classes are split further, to two n-grams at most on average, before a pair is compared.
+#: Classes of n-grams whose counts make a text's point in the tree, as a power of 2. Before a pair
+#: is compared, the classes are split until most hold no n-gram or one.
 CLASS_BITS = 6
 #: At most so many n-grams are known as frequent. This changes only the order in which n-grams are
 #: tried, never what is found.
@@ -125,28 +125,47 @@ def _described(docs: DataFrame, text_col: str, frequent: Broadcast) -> DataFrame
 
 
 def _packed(ngrams: np.ndarray) -> bytes:
-    """The set's size and the counts of its classes, as bytes; 255 stands for any larger count."""
-    bits = max(CLASS_BITS, (len(ngrams) // 2).bit_length())
-    counts = np.bincount((ngrams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-    return np.uint32(len(ngrams)).tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+    """The set's size and its n-grams' classes, of which there are 16 to 32 for each n-gram.
+
+    The classes are sorted, and each is written as its distance from the one before: a byte 255
+    for each whole 255, then the rest.
+    """
+    steps = np.diff((ngrams >> np.uint64(64 - _class_bits(len(ngrams)))).astype(np.int64), prepend=0)
+    ends = np.cumsum(steps // 255 + 1)
+    out = np.full(ends[-1], 255, np.uint8)
+    out[ends - 1] = steps % 255
+    return np.uint32(len(ngrams)).tobytes() + out.tobytes()
+
+
+def _class_bits(size: int) -> int:
+    return max(CLASS_BITS, (16 * size).bit_length())
 
 
 def _unpacked(point: bytes) -> tuple[int, np.ndarray]:
-    """A set's size, and class counts that are never too small."""
-    counts = np.frombuffer(point, np.uint8, offset=4).astype(np.int32)
-    counts[counts == 255] = 1 << 20
-    return int(np.frombuffer(point, np.uint32, 1)[0]), counts
+    """A set's size and its n-grams' classes, sorted and numbered."""
+    steps = np.frombuffer(point, np.uint8, offset=4)
+    return int(np.frombuffer(point, np.uint32, 1)[0]), _numbered(np.cumsum(steps, dtype=np.int64)[steps != 255])
+
 
+def _numbered(classes: np.ndarray) -> np.ndarray:
+    """Sorted classes in the upper 32 bits; the lower ones tell n-grams of one class apart."""
+    return (classes << 32) + np.arange(len(classes)) - np.searchsorted(classes, classes)
 
-def _folded(counts: np.ndarray, classes: int) -> np.ndarray:
-    """The counts of fewer classes."""
-    return counts.reshape(classes, -1).sum(axis=1)
 
+def _counts(point: tuple[int, np.ndarray]) -> np.ndarray:
+    """How many of a set's n-grams are in each of the tree's classes."""
+    size, classes = point
+    return np.bincount(classes >> (32 + _class_bits(size) - CLASS_BITS), minlength=1 << CLASS_BITS)
 
-def _may_match(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> bool:
-    """Whether two sets can be similar enough, by their finest common classes."""
-    n = min(len(a[1]), len(b[1]))
-    return np.minimum(_folded(a[1], n), _folded(b[1], n)).sum() >= _needed(a[0], b[0])
+
+def _shared_at_most(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> int:
+    """The summed minima of two sets' counts by their finest common classes."""
+    finer = _class_bits(a[0]) - _class_bits(b[0])
+    x = _numbered(a[1] >> (32 + finer)) if finer > 0 else a[1]
+    y = _numbered(b[1] >> (32 - finer)) if finer < 0 else b[1]
+    both = np.concatenate([x, y])
+    both.sort()
+    return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
 def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -177,8 +196,8 @@ class CountTree:
         return self.order[nodes]
 
 
-def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray, closest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a group's points in reach of each other whose parts differ, or each point's closest one."""
+def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a group's points in reach of each other whose parts differ."""
     if len(sizes) <= FANOUT:
         a, b = np.triu_indices(len(sizes), 1)
         near = np.minimum(counts[a], counts[b]).sum(axis=1) >= _needed(sizes[a], sizes[b])
@@ -188,18 +207,21 @@ def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray, close
         a, b = np.repeat(np.arange(len(sizes)), [len(f) for f in found]), np.concatenate(found)
         near = a < b
     near &= parts[a] != parts[b]
-    a, b = a[near], b[near]
-    if closest and len(a):
-        rest = np.minimum(counts[a], counts[b]).sum(axis=1) / (sizes[a] + sizes[b])
-        order = np.argsort(-rest, kind="stable")
-        both, pair = np.stack([a[order], b[order]], axis=1).ravel(), np.repeat(order, 2)
-        chosen = np.unique(pair[np.unique(both, return_index=True)[1]])
-        a, b = a[chosen], b[chosen]
-    return a, b
+    return a[near], b[near]
+
+
+def _closest(a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> np.ndarray:
+    """Which pairs are the most alike that one of their ends has."""
+    order = np.argsort(-likeness, kind="stable")
+    ends, pair = np.stack([a[order], b[order]], axis=1).ravel(), np.repeat(order, 2)
+    return np.unique(pair[np.unique(ends, return_index=True)[1]])
 
 
 def _search(rows: DataFrame, closest: bool = False) -> DataFrame:
-    """Pairs ``a`` and ``b`` to compare in each group of ``ngram``; rows have node, part and point."""
+    """Pairs ``a`` and ``b`` to compare in each group of ``ngram``; rows have node, part and point.
+
+    With ``closest``, a text has only its most similar one of the groups that are read together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, given = None, set()
@@ -213,13 +235,24 @@ def _search(rows: DataFrame, closest: bool = False) -> DataFrame:
             whole = len(cuts) - 1 if batch is None else len(cuts) - 2  # the last group may go on
             node, part = rows_.column("node").to_numpy(), rows_.column("part").to_numpy()
             points = [_unpacked(p) for p in rows_.column("point").to_pylist()]
-            sizes, counts = np.array([n for n, _ in points]), np.array([_folded(c, 1 << CLASS_BITS) for _, c in points])
-            pairs = []
+            sizes, counts = np.array([n for n, _ in points]), np.array([_counts(p) for p in points])
+            pairs = [np.zeros((2, 0), np.int64)]
             for low, high in zip(cuts[:whole], cuts[1 : whole + 1], strict=True):
-                a, b = _group_pairs(sizes[low:high], counts[low:high], part[low:high], closest)
-                pairs += zip((a + low).tolist(), (b + low).tolist(), strict=True)
-            tried = {(min(node[i], node[j]), max(node[i], node[j])): (i, j) for i, j in pairs}
-            new = {p for p, (i, j) in tried.items() if p not in given and _may_match(points[i], points[j])}
+                pairs.append(np.stack(_group_pairs(sizes[low:high], counts[low:high], part[low:high])) + low)
+            a, b = np.concatenate(pairs, axis=1)
+            # The same two texts can meet in many groups.
+            text = np.unique(node, return_inverse=True)[1]
+            a, b = np.where(text[a] < text[b], a, b), np.where(text[a] < text[b], b, a)
+            once = np.unique(text[a] * len(text) + text[b], return_index=True)[1]
+            a, b = a[once], b[once]
+            shared = np.array([_shared_at_most(points[i], points[j]) for i, j in zip(a.tolist(), b.tolist(), strict=True)], np.int64)
+            near = shared >= _needed(sizes[a], sizes[b])
+            a, b, shared = a[near], b[near], shared[near]
+            if closest and len(a):
+                chosen = _closest(text[a], text[b], shared / (sizes[a] + sizes[b]))
+                a, b = a[chosen], b[chosen]
+            new = set(zip(node[a].tolist(), node[b].tolist(), strict=True))
+            new -= given
             given = new if len(given) > 1_000_000 else given | new
             if new:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*new, strict=True)], names=["a", "b"])
@@ -302,6 +335,7 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
         .select("node", F.explode("rare").alias("ngram"))
         .withColumns({"low": F.min("node").over(in_group), "high": F.max("node").over(in_group)})
         .where("low < high")
+        .dropDuplicates(["ngram", "node"])
         .checkpoint()
     )
     points = rows.where("point is not null").groupBy("node").agg(F.first("point").alias("point")).checkpoint()
@@ -313,17 +347,20 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
     links = _compared(docs, text_col, _search(_grouped(ends)).checkpoint()).checkpoint()
     linked = roots(links)
 
-    # Then with the closest text of each group that it isn't connected with yet, and at last with
-    # all of these. Of n-grams that the same texts share, one is enough.
+    # Then with the closest text of its groups that it isn't connected with yet, and at last those
+    # that had one with all of these. Of n-grams that the same texts share, one is enough.
     part = F.coalesce("root", "node")
     compared = first.select(F.least("node", "low").alias("a"), F.greatest("node", "low").alias("b"))
+    shared = shared.select("ngram", "node")
     for closest in (True, False):
-        labelled = shared.select("ngram", "node").distinct().join(linked, "node", "left").select("ngram", "node", part.alias("part"))
+        labelled = shared.join(linked, "node", "left").select("ngram", "node", part.alias("part"))
         members = labelled.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("of"))
         several = members.where("low < high").groupBy("n", "of").agg(F.min("ngram").alias("ngram")).select("ngram")
-        rest = _search(_grouped(labelled.join(several, "ngram").join(points, "node")), closest).join(compared, ["a", "b"], "left_anti").checkpoint()
+        found = _search(_grouped(labelled.join(several, "ngram").join(points, "node")), closest).checkpoint()
+        rest = found.join(compared, ["a", "b"], "left_anti").checkpoint()
         links, compared = links.unionByName(_compared(docs, text_col, rest)).checkpoint(), compared.unionByName(rest)
         linked = roots(links)
+        shared = shared.join(found.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
 
     return rows.drop("rare", "point").join(linked, "node", "left").withColumn("root", part).drop("node")
 

@@ -39,23 +39,41 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty):
-    rows = docs.select("doc_id", "text").collect()
+def _expected_groups(rows):
+    """Groups by comparing all pairs."""
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := _words(r.text)) else set() for r in rows]
     group = list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
     lowest = {g: min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None) for g in group}
-    want = [(r.doc_id, len(s), lowest[g]) for r, s, g in zip(rows, sets, group)]
+    return [(r.doc_id, len(s), lowest[g]) for r, s, g in zip(rows, sets, group)]
+
+
+def test_near_duplicates_equal_all_pairs(docs, empty):
     got = [tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()]
-    assert sorted(map(repr, got)) == sorted(map(repr, want))
+    assert sorted(map(repr, got)) == sorted(map(repr, _expected_groups(docs.select("doc_id", "text").collect())))
     kept = near_duplicates.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} >= {3, 5, 8} and not {r.doc_id for r in kept.collect()} & {4, 6, 9}
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    """Many copies of one text with a few words changed, so that some pairs link and others just don't."""
+    base, rng = _text(3, 200).split(), np.random.default_rng(4)
+    rows = []
+    for i in range(160):
+        words = list(base)
+        for at in rng.choice(200, i % 8, replace=False):
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    made = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    want = _expected_groups(made.collect())
+    assert 3 < len({g for _, _, g in want}) < 150
+    assert sorted(tuple(r) for r in near_duplicates.near_duplicate_groups(made).collect()) == sorted(want)
+
+
 def test_tokens_equal_the_reference_encoder(docs, empty):
     pairs = bpe.BytePairs(bpe.vocabulary_path())
     known = tiktoken.Encoding("own", pat_str=bpe.PIECES, mergeable_ranks=pairs.ranks, special_tokens={})
