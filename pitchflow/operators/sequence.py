@@ -50,15 +50,22 @@ def with_previous(
     values: Sequence[str],
     slice_by: Column,
     name: str = "prev",
+    skip_ties: bool = False,
 ) -> DataFrame:
     """Add ``name``: the struct of ``values`` from the previous row of the same key in ``order``.
 
     ``slice_by`` must not decrease along ``order`` within a key. Null on a key's first row.
+    With ``skip_ties``, the previous row is the last one with a smaller value in the first column
+    of ``order``, a whole number that ``slice_by`` must depend on alone.
     """
     vals = F.struct(*[F.col(c) for c in values])
     d = df.withColumn(_SLICE, slice_by)
     w = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    d = d.withColumn("_prev_in", F.lag(vals).over(w))
+    previous = F.lag(vals).over(w)
+    if skip_ties:
+        below = Window.partitionBy(*keys, _SLICE).orderBy(order[0]).rangeBetween(Window.unboundedPreceding, -1)
+        previous = F.max_by(vals, _order_struct(order)).over(below)
+    d = d.withColumn("_prev_in", previous)
     tails = d.groupBy(*keys, _SLICE).agg(F.max_by(vals, _order_struct(order)).alias("_tail"))
     carry = tails.select(
         *keys, _SLICE, F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_SLICE)).alias("_carry")

@@ -191,9 +191,13 @@ def positions(frames: DataFrame) -> DataFrame:
 
 
 def player_speed(samples: DataFrame) -> DataFrame:
-    """Speed from the same player's previous sample in the match, spanning gaps; capped, rounded."""
+    """Speed from the same player's sample in an earlier frame, spanning gaps; capped, rounded.
+
+    Of several samples that a player has in that frame, the one with the highest slot counts.
+    """
+    span = F.floor(F.col("frame_id") / FRAME_SLICE)
     seq = with_previous(
-        samples, ["match_id", "player_id"], ["frame_id"], ["x", "y", "ts_ms"], F.floor(F.col("frame_id") / FRAME_SLICE), "_prev"
+        samples, ["match_id", "player_id"], ["frame_id", "slot"], ["x", "y", "ts_ms"], span, "_prev", skip_ties=True
     )
     dt = F.col("ts_ms") - F.col("_prev.ts_ms")
     raw = F.when(F.col("_prev").isNotNull() & (dt > 0), distance("x", "y", "_prev.x", "_prev.y") / (dt / 1000.0)).otherwise(

@@ -55,12 +55,9 @@ def test_player_speed_matches_model(spark, data_root):
         by_player.setdefault((r.match_id, r.player_id), []).append(r)
     checked = 0
     for samples in by_player.values():
-        samples.sort(key=lambda r: r.frame_id)
-        frames = [r.frame_id for r in samples]
+        samples.sort(key=lambda r: (r.frame_id, r.slot))
         for i, r in enumerate(samples):
             earlier = [s for s in samples[:i] if s.frame_id < r.frame_id]
-            if earlier and frames.count(earlier[-1].frame_id) > 1:
-                continue  # a duplicated player id in one frame has no single previous sample
             v = 0.0
             if earlier:
                 p = earlier[-1]
@@ -70,4 +67,14 @@ def test_player_speed_matches_model(spark, data_root):
             want = math.floor(min(v, 12.0) * 100 + 0.5) / 100
             assert got[(r.match_id, r.frame_id, r.slot)] == pytest.approx(want, abs=1e-9)
             checked += 1
-    assert checked > 0.9 * len(pos)
+    assert checked == len(pos) > 0
+
+
+def test_repeated_player_in_one_frame(spark):
+    """Both samples of a frame are measured from the frame before, also across slices of frames."""
+    later = tc.FRAME_SLICE
+    at = [(0, 0, 0, 0.0), (1, 1000, 0, 1.0), (1, 1000, 1, 2.0), (later, 2000, 0, 5.0), (later, 2000, 1, 3.0)]
+    rows = [(1, frame, ms, slot, "Home_7", x, 0.0) for frame, ms, slot, x in at]
+    samples = spark.createDataFrame(rows, "match_id long, frame_id long, ts_ms long, slot int, player_id string, x double, y double")
+    got = {(r.frame_id, r.slot): r.speed for r in tc.player_speed(samples).collect()}
+    assert got == {(0, 0): 0.0, (1, 0): 1.0, (1, 1): 2.0, (later, 0): 3.0, (later, 1): 1.0}
