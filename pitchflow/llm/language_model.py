@@ -1,10 +1,10 @@
-"""A language model that scores whole texts, learnt from the corpus's own word counts.
+"""A language model that scores whole texts, learnt from the corpus itself.
 
-All training texts are counted. Frequent words form a lexicon with counts for a few kinds of text
-(languages, layouts), found by clustering a sample. A text's probability is the mixture over
-these kinds; as it goes on, the kinds that predicted it well so far get more weight. Rarer words
-take their share from the full count table, which stays distributed. Words never counted are
-spelled bit by bit by the context-mixing model of :mod:`pitchflow.llm.spelling`.
+Every bit of a text gets its probability from the context-mixing model of
+:mod:`pitchflow.llm.spelling`, whose counts come from all training texts and whose weights adapt
+along the text. For comparison each text also has a base score by smoothed word counts: frequent
+words form a lexicon that every task knows, and rarer ones take their count from the full table,
+which stays distributed.
 """
 
 from __future__ import annotations
@@ -16,145 +16,75 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchflow.llm.spelling import ORDERS, SLOTS, Speller, count_bits
-from pitchflow.llm.texts import SPACED, HashIndex, Words, chunks, doc_sums, most_frequent, sum_arrays, with_text_results
+from pitchflow.llm.spelling import PREDICTORS, ROWS, Spelled, Speller, count_halves
+from pitchflow.llm.texts import CHUNK_BYTES, SPACED, HashIndex, Words, chunks, doc_sums, most_frequent, sum_arrays, with_text_results
 from pitchflow.session import read_table, shared_dir
 
 #: Words that every task knows; all others are looked up by a join.
 LEXICON = 200_000
-#: Kinds of text, and the texts (about) from which they are first told apart.
-KINDS, KIND_SAMPLE = 16, 2000
-#: The most frequent words, by which kinds are told apart.
-TELLING = 1024
-#: Counted words from which the spelling model's weights adapt.
-SPELLING_SAMPLE = 30_000
 #: Distinct words that a task collects before it hands them over.
 HELD = 1_000_000
+#: Bytes of texts that are read side by side.
+SIDE_BY_SIDE = 3 * CHUNK_BYTES
+#: Words for each task that counts bits, if there are more than the cluster's cores can share.
+COUNTED = 20_000_000
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``hash``, ``word`` and count ``n`` of every word of all texts."""
+    """``hash`` and count ``n`` of every word of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray, pa.Array]:
-            hashes, at, group = np.unique(np.concatenate([h for h, _, _ in held]), return_index=True, return_inverse=True)
-            return hashes, np.bincount(group, np.concatenate([n for _, n, _ in held])).astype(np.int64), pa.concat_arrays([w for _, _, w in held]).take(pa.array(at))
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            hashes, group = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
+            return hashes, np.bincount(group, np.concatenate([n for _, n in held])).astype(np.int64)
 
         for batch in batches:
             texts = batch.column(0).cast(pa.binary())
             for low, high in chunks(texts):
-                words = Words(texts.slice(low, high - low).to_pylist(), SPACED)
-                hashes, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
-                held.append((hashes, n, pa.array([words.word(i) for i in at.tolist()], pa.binary())))
-                if sum(len(h) for h, _, _ in held) > HELD:
+                held.append(np.unique(Words(texts.slice(low, high - low).to_pylist(), SPACED).hashes, return_counts=True))
+                if sum(len(h) for h, _ in held) > HELD:
                     held = [merged()]
                     if len(held[0][0]) > HELD // 2:
                         yield _counted(*held.pop())
         if held:
             yield _counted(*merged())
 
-    return docs.select(text_col).mapInArrow(run, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _counted(hashes: np.ndarray, n: np.ndarray, words: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), words, pa.array(n)], names=["hash", "word", "n"])
+def _counted(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], names=["hash", "n"])
 
 
 class Lexicon:
-    """Frequent words as symbols 0, 1, ... by falling count; then one for other words and one for the end."""
+    """Frequent words as symbols 0, 1, ... by falling count; then one for other words."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         order = np.lexsort([hashes, -counts])
         self.counts, self.index = counts[order], HashIndex(hashes[order])
-        self.other, self.end = len(counts), len(counts) + 1
-        self.kinds = np.zeros((len(counts) + 2, 1), np.float32)
+        self.other = len(counts)
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         at = self.index.find(hashes)
         return np.where(at < 0, self.other, at)
 
-    def log_likelihood(self, symbols: np.ndarray, first: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """Each text's natural log probability under each kind, without its end."""
-        out = np.zeros((len(first) - 1, kinds.shape[1]))
-        full = np.flatnonzero(np.diff(first))
-        if len(full):
-            out[full] = np.add.reduceat(kinds[symbols].astype(np.float64), first[full], axis=0)
-        return out
 
-
-def _kinds_of_sample(docs: DataFrame, text_col: str, lexicon: Lexicon, n_docs: int) -> np.ndarray:
-    """Cluster a sample of texts by their frequent words; returns log probabilities of these words."""
-    size = min(TELLING, lexicon.other)
-    sent = docs.sparkSession.sparkContext.broadcast(lexicon)
-
-    def start():
-        def told(texts: list[bytes | None]) -> list[pa.Array]:
-            words = Words(texts, SPACED)
-            symbols = sent.value.symbols(words.hashes)
-            own = [s[s < size] for s in np.split(symbols, words.first[1:-1])]
-            return [pa.array([np.bincount(s, minlength=size).astype(np.int32).tobytes() for s in own], pa.binary())]
-
-        return told
-
-    sample = docs.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(max(1, n_docs // KIND_SAMPLE))) == 0).limit(2 * KIND_SAMPLE)
-    rows = with_text_results(sample, text_col, "told binary", start).select("told").toArrow().column("told").to_pylist()
-    if not rows or not size:
-        return np.zeros((size, 1), np.float32)
-    counts = np.array([np.frombuffer(r, np.int32) for r in rows], np.float64)
-    counts = counts[np.lexsort(counts.T)]
-    kinds = counts[np.random.default_rng(0).permutation(len(counts))[:KINDS]]
-    for _ in range(12):
-        kinds = np.log((kinds + 0.1) / (kinds + 0.1).sum(axis=1, keepdims=True))
-        nearest = (counts @ kinds.T).argmax(axis=1)
-        kinds = np.array([counts[nearest == k].sum(axis=0) for k in range(len(kinds))])
-    return np.log((kinds + 0.1) / (kinds + 0.1).sum(axis=1, keepdims=True)).T.astype(np.float32)
-
-
-def _count_by_kind(docs: DataFrame, text_col: str, lexicon: Lexicon, telling: np.ndarray) -> np.ndarray:
-    """How often each symbol occurs in all texts of each kind."""
-    kinds = telling.shape[1]
-    table = np.zeros((lexicon.end + 1, kinds), np.float32)
-    table[: len(telling)] = telling
-    sent = docs.sparkSession.sparkContext.broadcast((lexicon, table))
+def _speller(training: DataFrame, n_words: int) -> Speller:
+    """The context-mixing model with the bits of all training texts."""
 
     def start():
-        lexicon, table = sent.value
-
         def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            texts = batch.column(0).cast(pa.binary())
+            texts, table = batch.column(0).cast(pa.binary()), total.reshape(PREDICTORS, ROWS, 16)
             for low, high in chunks(texts):
-                words = Words(texts.slice(low, high - low).to_pylist(), SPACED)
-                symbols = lexicon.symbols(words.hashes)
-                kind = lexicon.log_likelihood(symbols, words.first, table).argmax(axis=1)
-                total += np.bincount(symbols * kinds + np.repeat(kind, np.diff(words.first)), minlength=len(total))
-                total[lexicon.end * kinds : (lexicon.end + 1) * kinds] += np.bincount(kind, minlength=kinds)
+                count_halves(texts.slice(low, high - low).to_pylist(), table)
 
         return add
 
-    return sum_arrays(docs.select(text_col), (lexicon.end + 1) * kinds, start).reshape(-1, kinds)
-
-
-def _speller(counts: DataFrame, n_words: int) -> Speller:
-    """The spelling model: bits of all counted words, weights adapted on a sample of them."""
-
-    def start():
-        def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            words, table = batch.column(0).to_pylist(), total.reshape(len(ORDERS), SLOTS, 2)
-            for at in range(0, len(words), 10_000):
-                count_bits(words[at : at + 10_000], table)
-
-        return add
-
-    few = counts.coalesce(1 + n_words // 300_000).select("word")
-    speller = Speller(sum_arrays(few, len(ORDERS) * SLOTS * 2, start).reshape(len(ORDERS), SLOTS, 2).astype(np.float32))
-    some = counts.where(F.pmod("hash", F.lit(max(1, n_words // SPELLING_SAMPLE))) == 0).select("word").limit(2 * SPELLING_SAMPLE)
-    words = sorted(some.toArrow().column("word").to_pylist())
-    if words:
-        np.random.default_rng(0).shuffle(words)
-        speller.adapt(words)
-    return speller
+    # Each task hands over a whole table, so few tasks have many texts each.
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, n_words // COUNTED)
+    return Speller(sum_arrays(training.coalesce(tasks), PREDICTORS * ROWS * 16, start).reshape(PREDICTORS, ROWS, 16))
 
 
 def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:
@@ -174,33 +104,23 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
     counts = word_counts(training, text_col).checkpoint()
     n_docs = training.count()
     n_words, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Words met once stay outside: they tell how often a kind of text has words not met before.
     top = most_frequent(counts.where("n > 1"), "n", LEXICON).select("hash", "n").toArrow()
     lexicon = Lexicon(top.column("hash").to_numpy().astype(np.uint64), top.column("n").to_numpy())
     least = int(lexicon.counts[-1]) if len(lexicon.counts) else 1 << 62
     rest = counts.where(F.col("n") < least)  # frequent words are all those with at least this count
-    rare, once = rest.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") == 1, 1))).first()
-    by_kind = _count_by_kind(training, text_col, lexicon, _kinds_of_sample(training, text_col, lexicon, n_docs)).astype(np.float64)
 
-    overall = (by_kind.sum(axis=1, keepdims=True) + 0.5) / (by_kind.sum() + 0.5 * len(by_kind))
-    types = (by_kind > 0).sum(axis=0) + 1
-    lexicon.kinds = np.log((by_kind + types * overall) / (by_kind.sum(axis=0) + types)).astype(np.float32)
-    prior = np.log((by_kind[lexicon.end] + 1) / (by_kind[lexicon.end] + 1).sum())
     total, distinct = n_words + n_docs, n_types + (n_docs > 0)
     floor = total + 0.5 * (distinct + 1)
-    base = np.log10((np.concatenate([lexicon.counts, [0, n_docs]]) + 0.5) / floor)
+    base = np.log10((np.append(lexicon.counts, 0) + 0.5) / floor)
     base[lexicon.other] = 0
-    sent = spark.sparkContext.broadcast((lexicon, prior, base))
+    end = float(np.log10((n_docs + 0.5) / floor))
+    sent = spark.sparkContext.broadcast((lexicon, base, _speller(training, n_words)))
 
     def start():
-        lexicon, prior, base = sent.value
+        lexicon, base, speller = sent.value
 
-        def scored(texts: list[bytes | None]) -> list[pa.Array]:
-            words = Words(texts, SPACED)
+        def counted(words: Words) -> list[pa.Array]:
             symbols = lexicon.symbols(words.hashes)
-            odds = prior + lexicon.log_likelihood(symbols, words.first, lexicon.kinds) + lexicon.kinds[lexicon.end]
-            most = odds.max(axis=1)
-            score = (most + np.log(np.exp(odds - most[:, None]).sum(axis=1))) / np.log(10)
             other = np.flatnonzero(symbols == lexicon.other)
             doc = np.searchsorted(words.first, other, side="right") - 1
             order = np.lexsort([words.hashes[other], doc])
@@ -208,54 +128,44 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
             hashes = words.hashes[other]
             new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1])])) if len(other) else other
             times = np.diff(np.append(new, len(other)))
-            structs = pa.StructArray.from_arrays(
-                [pa.array(hashes[new].astype(np.int64)), pa.array(times, pa.int64()), pa.array([words.word(i) for i in other[new].tolist()], pa.binary())], names=["hash", "times", "word"]
-            )
-            bounds = np.searchsorted(doc[new], np.arange(len(texts) + 1))
+            structs = pa.StructArray.from_arrays([pa.array(hashes[new].astype(np.int64)), pa.array(times, pa.int64())], names=["hash", "times"])
+            bounds = np.searchsorted(doc[new], np.arange(len(words.first)))
             n = np.diff(words.first)
             return [
                 pa.array(n + 1, pa.int64()),
                 pa.array(n - doc_sums(symbols == lexicon.other, words.first) + (n_docs > 0), pa.int64()),
-                pa.array(doc_sums(base[symbols], words.first) + base[lexicon.end]),
-                pa.array(score),
+                pa.array(doc_sums(base[symbols], words.first) + end),
                 pa.array(doc_sums(words.ends - words.starts + 1, words.first), pa.int64()),
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs),
             ]
 
+        def scored(texts: list[bytes | None]) -> list[pa.Array]:
+            found, spelled = [], []
+            for low, high in chunks(pa.array(texts, pa.binary())):
+                words = Words(texts[low:high], SPACED)
+                found.append(counted(words))
+                spelled.append(Spelled(words))
+            return [*[pa.concat_arrays(c) for c in zip(*found, strict=True)], pa.array(speller.log10(spelled))]
+
         return scored
 
-    results = "n_tokens long, n_known long, base_score double, score double, _bytes long, _others array<struct<hash:long,times:long,word:binary>>"
-    docs = docs.drop("train_tokens", "bits_per_byte").withColumns({"_row": F.monotonically_increasing_id(), "_learnt": F.coalesce(learn, F.lit(False))})
-    rows = with_text_results(docs, text_col, results, start).withColumn(
-        "_others", F.when(F.col("_learnt"), F.transform("_others", lambda o: o.withField("word", F.lit(None).cast("binary")))).otherwise(F.col("_others"))
-    )
-    rows = rows.drop(text_col).checkpoint()
+    results = "n_tokens long, n_known long, base_score double, _bytes long, _others array<struct<hash:long,times:long>>, score double"
+    docs = docs.drop("train_tokens", "bits_per_byte").withColumn("_row", F.monotonically_increasing_id())
+    rows = with_text_results(docs, text_col, results, start, SIDE_BY_SIDE).drop(text_col).checkpoint()
     others = rows.select("_row", F.explode("_others").alias("o")).select("_row", "o.*")
     others = others.join(rest.select("hash", "n"), "hash", "left")
-    speller = spark.sparkContext.broadcast(_speller(counts, n_types))
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            log = speller.value.log10(words.dictionary.to_pylist())
-            yield batch.drop_columns(["word"]).append_column("log", pa.array(log[words.indices.to_numpy()]))
-
-    shares = F.lit(float(rare + once + 1))
-    known = others.where("n is not null").select("_row", "times", F.lit(1).alias("known"), F.log10((F.col("n") + 0.5) / floor).alias("base"), F.log10(F.col("n") / shares).alias("log"))
-    unknown = others.where("n is null").select("_row", "times", "word").mapInArrow(spelled, "_row long, times long, log double")
-    unknown = unknown.select("_row", "times", F.lit(0).alias("known"), F.lit(float(np.log10(0.5 / floor))).alias("base"), F.col("log") + F.log10((once + 1) / shares))
-    sums = known.unionAll(unknown).groupBy("_row").agg(F.sum(F.col("times") * F.col("known")).alias("_n"), F.sum(F.col("times") * F.col("base")).alias("_b"), F.sum(F.col("times") * F.col("log")).alias("_s"))
+    word = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / floor)
+    sums = others.groupBy("_row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_n"), F.sum(F.col("times") * word).alias("_b"))
     out = rows.drop("_others").join(sums, "_row", "left")
     out = out.withColumns(
         {
             "n_known": F.col("n_known") + F.coalesce("_n", F.lit(0)),
             "train_tokens": F.lit(total).cast("long"),
             "base_score": F.col("base_score") + F.coalesce("_b", F.lit(0.0)),
-            "score": F.col("score") + F.coalesce("_s", F.lit(0.0)),
         }
     )
     out = out.withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / F.greatest("_bytes", F.lit(1)))
-    return out.drop("_row", "_n", "_b", "_s", "_bytes", "_learnt")
+    return out.drop("_row", "_n", "_b", "_bytes")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

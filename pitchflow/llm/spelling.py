@@ -1,107 +1,176 @@
-"""Logistic context mixing: the probability of a word, bit by bit.
+"""Logistic context mixing: the probability of whole texts, bit by bit.
 
-For each bit several predictors look up how often it was 0 and 1 after the same context, each
-context being a hash of the last bytes of the word and the bits of the current byte so far. Their
-predictions are weighted in the logistic domain; a gate, the number of contexts seen before,
-chooses the weights. A last table corrects the mixed prediction by what came true at that
-prediction before. Weights and corrections adapt bit by bit, in small batches.
+For each bit several predictors look up how often it was 0 and 1 in the training texts after the
+same context: the last bytes, the word so far, or this with the word before. Their predictions are
+weighted in the logistic domain. A gate, made of the bit's place in its byte and of how many of the
+longer contexts were seen before, chooses the weights. Each text starts with equal weights, which
+adapt after every bit.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Context lengths in bytes; the last is the whole word so far.
-ORDERS = (1, 2, 3, 4, 64)
-#: Slots of each predictor's table.
-SLOTS = 1 << 18
-#: Steps of the correction table between a probability of almost 0 and almost 1.
-STEPS = 33
+from pitchflow.llm.texts import SPACED, Words
+
+#: Context lengths in bytes; the word so far, and this with the word before, come after these.
+ORDERS = (1, 2, 3, 4, 6)
+PREDICTORS = len(ORDERS) + 2
+#: Rows of each predictor's table. A row has counts of the 16 values of half a byte.
+ROWS = 1 << 17
+#: Predictors whose contexts the gate asks for.
+GATES = (2, 4, 6)
+#: Weights of a new text, and how fast they adapt.
+START, RATE = 0.2, 0.02
+#: The byte after a text's last word. It isn't in the words, as it is white space.
+END = 10
 
 _STEP, _SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.multiply.accumulate(np.full(64, _STEP))
+#: Bytes of each text that are looked up at once.
+_SPAN = 32
+
 
+class Spelled:
+    """Texts as bytes: words with one space between them, and an end.
 
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all bits of all words: each order's slot, the bit, and the word's number.
+    Text ``d`` is ``bytes[first[d]:first[d + 1]]``. ``word`` and ``pair`` are hashes of the word
+    before each byte so far, without and with the word before it.
+    """
 
-    Each word ends with a space, so that the probabilities of all words add up to 1.
+    def __init__(self, words: Words):
+        b = np.frombuffer(words.text, np.uint8).copy()
+        ends = words.begins[1:] - 1
+        b[ends] = END
+        kept = b != 0x20
+        full = np.flatnonzero(np.diff(words.first))
+        between = np.ones(len(words.starts), bool)
+        between[words.first[full]] = False
+        kept[words.starts[between] - 1] = True
+        self.bytes = b[kept]
+        self.first = np.concatenate([[0], np.flatnonzero(self.bytes == END) + 1])
+        stops = np.flatnonzero((self.bytes == 0x20) | (self.bytes == END)) + 1  # each word with its stop
+        begins = np.concatenate([[0], stops[:-1]])
+        sizes = stops - begins
+        place = np.arange(len(self.bytes)) - np.repeat(begins, sizes)
+        sums = np.zeros(len(self.bytes) + 1, np.uint64)
+        np.cumsum((self.bytes + np.uint64(1)) * _POWERS[np.minimum(place, 63)], out=sums[1:])
+        word = sums[:-1] - np.repeat(sums[begins], sizes)
+        before = np.concatenate([[np.uint64(0)], (sums[stops] - sums[begins])[:-1]])
+        before[np.searchsorted(begins, self.first[:-1])] = 0
+        self.word = _short(word)
+        self.pair = _short(word + np.repeat(before * _SPREAD, sizes) + _STEP)
+
+
+def _short(h: np.ndarray) -> np.ndarray:
+    return ((h * _SPREAD) >> np.uint64(32)).astype(np.uint32)
+
+
+def _cells(last: list[np.ndarray], word: np.ndarray, pair: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """The first cells of both rows that each predictor has for each byte ``now``.
+
+    ``last`` has the bytes before it, the nearest first, as numbers from 1; 0 is before the text.
     """
-    text = b" ".join(words) + b" "
-    b = np.frombuffer(text, np.uint8)
-    sizes = np.array([len(w) + 1 for w in words])
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(b)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    last = np.zeros(len(b), np.uint64)
-    hashes = []
-    for k in range(1, ORDERS[-2] + 1):
-        before = np.zeros(len(b), np.uint64)
-        before[k:] = b[:-k] + np.uint64(1)
-        last = last * _STEP + np.where(place >= k, before, np.uint64(0))
-        if k in ORDERS:
-            hashes.append(last)
-    sums = np.cumsum((b + np.uint64(1)) * np.power(_STEP, np.minimum(place, 63).astype(np.uint64)))
-    start = np.arange(len(b)) - place
-    before = np.concatenate([np.zeros(1, np.uint64), sums])
-    hashes.append((before[:-1] - before[start]) ^ (place.astype(np.uint64) << np.uint64(48)))
-    shifts = np.arange(7, -1, -1, dtype=np.uint8)
-    bits = (b[:, None] >> shifts) & 1
-    so_far = ((256 | b[:, None].astype(np.uint64)) >> (shifts + np.uint8(1)).astype(np.uint64)).ravel()
-    slots = np.stack([((np.repeat(h, 8) * _STEP + so_far) * _SPREAD) >> np.uint64(64 - 18) for h in hashes]).astype(np.int32)
-    return slots, bits.ravel(), np.repeat(word, 8)
-
-
-def count_bits(words: list[bytes], counts: np.ndarray) -> None:
-    """Add the words' bits to ``counts``, which has orders x slots x (zeros, ones)."""
-    slots, bits, _ = contexts(words)
-    for k in range(len(ORDERS)):
-        counts[k] += np.bincount(slots[k] * 2 + bits, minlength=2 * SLOTS).reshape(-1, 2).astype(counts.dtype)
+    out = np.empty((PREDICTORS, 2, *now.shape), np.int32)
+    high = ((now >> 4).astype(np.uint32) + np.uint32(1)) * np.uint32(0x85EBCA6B)
+    h, k = np.zeros(now.shape, np.uint32), 0
+    for n, byte in enumerate(last, 1):
+        h = (h + byte) * np.uint32(0x2C9277B5)
+        if n in ORDERS:
+            _rows(h, high, out[k])
+            k += 1
+    for h in (word, pair):
+        _rows(h, high, out[k])
+        k += 1
+    return out
+
+
+def _rows(h: np.ndarray, high: np.ndarray, out: np.ndarray) -> None:
+    for half, x in enumerate((h, h ^ high)):
+        x = (x ^ (x >> np.uint32(15))) * np.uint32(0x9E3779B1)
+        out[half] = (x >> np.uint32(15)) << np.uint32(4)
+
+
+def count_halves(texts: list[bytes | None], counts: np.ndarray) -> None:
+    """Add the half bytes of all texts to ``counts``, which has predictors x rows x 16 numbers."""
+    spelled = Spelled(Words(texts, SPACED))
+    b = spelled.bytes
+    place = np.arange(len(b)) - np.repeat(spelled.first[:-1], np.diff(spelled.first))
+    last = []
+    for k in range(1, ORDERS[-1] + 1):
+        before = np.zeros(len(b), np.uint32)
+        before[k:] = b[:-k] + np.uint32(1)
+        before[place < k] = 0
+        last.append(before)
+    cells = _cells(last, spelled.word, spelled.pair, b)
+    for k in range(PREDICTORS):
+        for half, value in enumerate((b >> 4, b & 15)):
+            counts[k] += np.bincount(cells[k, half] + value, minlength=16 * ROWS).reshape(ROWS, 16)
 
 
 class Speller:
-    """Gives log10 probabilities of words from bit counts and adapted weights."""
+    """Gives log10 probabilities of texts from counts of half bytes."""
 
     def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.weights = np.full((len(ORDERS) + 1, len(ORDERS)), 1.0 / len(ORDERS), np.float32)
-        self.corrected = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (len(ORDERS) + 1, 1)).astype(np.float32)
-
-    def _inputs(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log odds, and the gate; ``own`` bits aren't counted for themselves."""
-        odds, gate = np.empty(slots.shape, np.float32), np.zeros(slots.shape[1], np.int64)
-        for k in range(len(slots)):
-            n = self.counts[k][slots[k]].astype(np.float32)
-            if own is not None:
-                n[np.arange(len(own)), own] -= 1
-            odds[k] = np.log((n[:, 1] + 0.3) / (n[:, 0] + 0.3))
-            gate += n.sum(axis=1) > 0
-        return odds, gate
-
-    def _ones(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        mixed = np.clip(np.einsum("kn,nk->n", odds, self.weights[gate]), -8, 8)
-        p, step = 1 / (1 + np.exp(-mixed)), np.rint((mixed + 8) * ((STEPS - 1) / 16)).astype(np.int64)
-        return p, step, np.clip((p + self.corrected[gate, step]) / 2, 1e-5, 1 - 1e-5)
-
-    def adapt(self, words: list[bytes], rate: float = 0.02, batch: int = 2048) -> None:
-        """Learn weights and corrections from words that are part of the counts."""
-        slots, bits, _ = contexts(words)
-        odds, gate = self._inputs(slots, bits)
-        for at in range(0, len(bits), batch):
-            x, g, y = odds[:, at : at + batch], gate[at : at + batch], bits[at : at + batch]
-            p, step, _ = self._ones(x, g)
-            seen = np.maximum(np.bincount(g, minlength=len(self.weights)), 1)
-            for k in range(len(ORDERS)):
-                self.weights[:, k] += rate * np.bincount(g, (y - p) * x[k], minlength=len(self.weights)) / seen
-            cell = g * STEPS + step
-            met = np.bincount(cell, minlength=self.corrected.size).reshape(self.corrected.shape)
-            ones = np.bincount(cell, y, minlength=self.corrected.size).reshape(self.corrected.shape)
-            self.corrected += (ones - met * self.corrected) / (met + 200)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word."""
-        out = np.zeros(len(words))
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            slots, bits, word = contexts(part)
-            _, _, p = self._ones(*self._inputs(slots))
-            out[at : at + 5000] = np.bincount(word, np.log10(np.where(bits == 1, p, 1 - p)), minlength=len(part))
-        return out
+        """Turn counts into log odds of each bit; cell 1 of a row has the first bit, 2 and 3 the second, and so on."""
+        self.odds = np.zeros((PREDICTORS, ROWS, 16), np.float32)
+        for k in range(PREDICTORS):
+            n = counts[k].astype(np.float32)
+            for bits in (3, 2, 1, 0):
+                pairs = n.reshape(ROWS, 1 << bits, 2)
+                self.odds[k, :, 1 << bits : 2 << bits] = np.log((pairs[:, :, 1] + 0.3) / (pairs[:, :, 0] + 0.3))
+                n = pairs.sum(axis=2)
+        self.odds = self.odds.reshape(PREDICTORS, -1)
+
+    def log10(self, parts: list[Spelled]) -> np.ndarray:
+        """The log10 probability of each text of all parts.
+
+        All texts are read side by side, as each one's weights depend on all its bits before.
+        """
+        b, word, pair = (np.concatenate([getattr(p, name) for p in parts]) for name in ("bytes", "word", "pair"))
+        sizes = np.concatenate([np.diff(p.first) for p in parts])
+        first = np.cumsum(sizes) - sizes
+        order = np.argsort(-sizes, kind="stable")
+        sizes, first = sizes[order], first[order]
+        out, gates = np.zeros(len(sizes)), len(GATES) + 1
+        weights = np.full((PREDICTORS, gates * 8 * len(sizes)), START, np.float32)
+        at = 0
+        while at < sizes[0]:
+            n = int(np.searchsorted(-sizes, -at))  # texts that go on
+            span = min(max(_SPAN, 20_000 // n), int(sizes[0]) - at)
+            places = at + np.arange(-ORDERS[-1], span)[:, None]
+            spots = np.minimum(first[:n] + places, len(b) - 1)
+            near = np.where(places >= 0, b[spots] + np.uint32(1), np.uint32(0))
+            spots, now = spots[ORDERS[-1] :], b[spots[ORDERS[-1] :]]
+            cells = _cells([near[ORDERS[-1] - k : len(near) - k] for k in range(1, ORDERS[-1] + 1)], word[spots], pair[spots], now)
+            x = np.empty((span, PREDICTORS, 8, n), np.float32)
+            sign = np.empty((span, 8, n), np.float32)
+            for bit in range(8):
+                value = now >> 4 if bit < 4 else now & 15
+                node = (16 | value) >> (4 - bit % 4)
+                sign[:, bit] = ((value >> (3 - bit % 4)) & 1) * np.float32(2) - 1
+                for k in range(PREDICTORS):
+                    x[:, k, bit] = self.odds[k].take(cells[k, bit // 4] + node)
+            gate = sum((x[:, k] != 0).astype(np.int32) for k in GATES)
+            gate = gate * np.int32(8 * len(sizes)) + (np.arange(8, dtype=np.int32)[:, None] * np.int32(len(sizes)) + np.arange(n, dtype=np.int32))
+            losses = np.zeros((span, n), np.float32)
+            going = np.searchsorted(-sizes, -(at + np.arange(span)))
+            for t, m in enumerate(going.tolist()):
+                inputs, own, s = x[t, :, :, :m], gate[t, :, :m], sign[t, :, :m]
+                used = weights.take(own, axis=1)
+                mixed = np.einsum("kbn,kbn->bn", used, inputs)
+                mixed *= s
+                odds = np.exp(-np.clip(mixed, -10, 10))
+                all_ = odds + 1
+                losses[t, :m] = np.multiply.reduce(all_, axis=0)
+                odds /= all_
+                odds *= s
+                odds *= np.float32(RATE)
+                used += inputs * odds
+                weights[:, own] = used
+            losses[losses == 0] = 1
+            out[:n] -= np.log10(losses).sum(axis=0, dtype=np.float64)
+            at += span
+        back = np.empty(len(out))
+        back[order] = out
+        return back

@@ -15,7 +15,7 @@ CHUNK_BYTES = 4_000_000
 
 
 def with_text_results(
-    df: DataFrame, text_col: str, results: str, start: Callable[[], Callable[[list[bytes | None]], list[pa.Array]]]
+    df: DataFrame, text_col: str, results: str, start: Callable[[], Callable[[list[bytes | None]], list[pa.Array]]], limit: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns ``results`` (a DDL list) that a function makes from each text.
 
@@ -32,7 +32,7 @@ def with_text_results(
         results_of = start()
         return lambda part, texts: pa.RecordBatch.from_arrays([*part.columns, *results_of(texts)], names=names)
 
-    return map_text_chunks(kept, text_col, T.StructType([*kept.schema.fields, *fields]), start_rows)
+    return map_text_chunks(kept, text_col, T.StructType([*kept.schema.fields, *fields]), start_rows, limit)
 
 
 def map_text_chunks(
@@ -40,6 +40,7 @@ def map_text_chunks(
     text_col: str,
     schema: T.StructType | str,
     start: Callable[[], Callable[[pa.RecordBatch, list[bytes | None]], pa.RecordBatch]],
+    limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Make any rows from runs of rows; the function gets the rows and their texts."""
     at = df.columns.index(text_col)
@@ -48,7 +49,7 @@ def map_text_chunks(
         made_of = start()
         for batch in batches:
             texts = batch.column(at).cast(pa.binary())
-            for low, high in chunks(texts):
+            for low, high in chunks(texts, limit):
                 yield made_of(batch.slice(low, high - low), texts.slice(low, high - low).to_pylist())
 
     return df.mapInArrow(run, schema)

@@ -11,7 +11,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from pitchflow.llm import bpe, decontaminate, language_model, main_text, near_duplicates, personal_data, search, shard, token_counts, toxicity
+from pitchflow.llm import bpe, decontaminate, language_model, main_text, near_duplicates, personal_data, search, shard, spelling, token_counts, toxicity
+from pitchflow.llm.texts import SPACED, Words
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -143,6 +144,41 @@ def test_language_model_counts(docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_reads_across_words(spark):
+    """The same known words in a learnt order are likelier than in another, and a repeat costs less than its first time."""
+    verse = " ".join(WORDS)
+    texts = [*[verse] * 20, " ".join(WORDS[::-1]), "qxzj kvwy " * 2, "qxzj kvwy " * 40]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    r = {r.doc_id: r for r in language_model.score_texts(made, F.col("doc_id") < 19).collect()}
+    assert r[19].base_score == pytest.approx(r[20].base_score) and r[19].score > 0.5 * r[20].score
+    assert r[22].bits_per_byte < 0.9 * r[21].bits_per_byte
+
+
+def test_text_probabilities_follow_the_definition():
+    """Each bit mixed by itself, one text after another, gives what reading side by side gives."""
+    texts = [b"One two  two", None, b" a b ", "\u00e9t\u00e9 one two".encode(), b"two one " * 30]
+    counts = np.zeros((spelling.PREDICTORS, spelling.ROWS, 16), np.int64)
+    spelling.count_halves(texts, counts)
+    speller, want = spelling.Speller(counts), []
+    for text in texts:
+        s = spelling.Spelled(Words([text], SPACED))
+        assert s.bytes.tobytes() == " ".join(_words((text or b"").decode())).encode() + b"\n"
+        weights, total = {}, 0.0
+        for i, byte in enumerate(s.bytes.tolist()):
+            last = [np.array([s.bytes[i - k] + 1 if i >= k else 0], np.uint32) for k in range(1, spelling.ORDERS[-1] + 1)]
+            cells = spelling._cells(last, s.word[i : i + 1], s.pair[i : i + 1], s.bytes[i : i + 1])
+            for place in range(8):
+                half = byte >> 4 if place < 4 else byte & 15
+                node, bit = (16 | half) >> (4 - place % 4), half >> (3 - place % 4) & 1
+                x = np.array([speller.odds[k][cells[k, place // 4, 0] + node] for k in range(spelling.PREDICTORS)], float)
+                w = weights.setdefault((place, sum(x[k] != 0 for k in spelling.GATES)), np.full(len(x), spelling.START))
+                p = 1 / (1 + np.exp(-np.clip(w @ x, -10, 10)))
+                total += np.log10(p if bit else 1 - p)
+                w += spelling.RATE * (bit - p) * x
+        want.append(total)
+    assert speller.log10([spelling.Spelled(Words(texts[:2], SPACED)), spelling.Spelled(Words(texts[2:], SPACED))]) == pytest.approx(want, rel=1e-3)
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     """Made-up words stand for insults."""
     texts = [_text(100 + i, 40) + (f" {('grr', 'bah', 'pfft')[i % 3]} " if i % 2 else " ") + _text(500 + i, 40) for i in range(240)]
