@@ -5,7 +5,8 @@ texts are compared only within groups that share such an n-gram. An n-gram's has
 one of a few classes; the counts of these classes are a point for each text, and the summed
 minima of two points are an upper bound for the n-grams that two texts share. A tree of bounding
 corners over the points finds, in each group, the texts that can be similar enough. These pairs
-are then compared by their whole n-gram sets.
+are then compared by their whole n-gram sets. A group of very many texts is dealt out in blocks of
+texts of like size, and only pairs of blocks that can hold similar texts are searched.
 
 Large groups of near copies would give a pair for any two of them. So each text is first compared
 with one other only, then with the closest ones, and only texts that aren't connected by then are
@@ -38,6 +39,8 @@ CLASS_BITS = 6
 FREQUENT = 500_000
 #: Points in a leaf, and nodes below a node, of the tree; smaller groups are compared directly.
 FANOUT = 32
+#: Texts of a group that one search holds; larger groups are cut into blocks of about this size.
+BLOCK = 2048
 
 _STEP = np.uint64(0x100000001B3)
 
@@ -174,21 +177,24 @@ def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """Points packed into a tree; each node knows its points' largest counts and smallest size."""
+    """Points packed into a tree; each node knows its points' largest counts, smallest size and range of parts."""
 
-    def __init__(self, sizes: np.ndarray, counts: np.ndarray):
-        self.order = np.lexsort([*counts[:, :2].T, sizes])
-        self.levels = [(sizes[self.order], counts[self.order])]
+    def __init__(self, sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray):
+        # Parts with many points lie together, so that whole nodes are of one part.
+        _, part, members = np.unique(parts, return_inverse=True, return_counts=True)
+        self.order = np.lexsort([*counts[:, :2].T, sizes, np.where(members[part] > FANOUT, part, -1)])
+        self.levels = [(sizes[self.order], counts[self.order], parts[self.order], parts[self.order])]
         while len(self.levels[-1][0]) > FANOUT:
-            size, top = self.levels[-1]
+            size, top, low, high = self.levels[-1]
             cuts = np.arange(0, len(top), FANOUT)
-            self.levels.append((np.minimum.reduceat(size, cuts), np.maximum.reduceat(top, cuts)))
+            self.levels.append((np.minimum.reduceat(size, cuts), np.maximum.reduceat(top, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
 
-    def within_reach(self, size: int, counts: np.ndarray) -> np.ndarray:
-        """The points that can be similar enough to this one."""
+    def within_reach(self, size: int, counts: np.ndarray, part: int) -> np.ndarray:
+        """The points of other parts that can be similar enough to this one."""
         nodes = np.arange(len(self.levels[-1][0]))
         for k in range(len(self.levels) - 1, -1, -1):
-            least, top = self.levels[k]
+            least, top, low, high = self.levels[k]
+            nodes = nodes[(low[nodes] != part) | (high[nodes] != part)]
             nodes = nodes[np.minimum(top[nodes], counts).sum(axis=1) >= _needed(least[nodes], size)]
             if k:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
@@ -196,17 +202,21 @@ class CountTree:
         return self.order[nodes]
 
 
-def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a group's points in reach of each other whose parts differ."""
+def _group_pairs(sizes: np.ndarray, counts: np.ndarray, parts: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a group's points in reach of each other whose parts differ.
+
+    Points of side 0 are paired only with those of side 1; in a group of side -1 all are paired.
+    """
     if len(sizes) <= FANOUT:
         a, b = np.triu_indices(len(sizes), 1)
         near = np.minimum(counts[a], counts[b]).sum(axis=1) >= _needed(sizes[a], sizes[b])
+        near &= (parts[a] != parts[b]) & ((sides[a] < 0) | (sides[a] != sides[b]))
     else:
-        tree = CountTree(sizes, counts)
-        found = [tree.within_reach(*p) for p in zip(sizes.tolist(), counts, strict=True)]
-        a, b = np.repeat(np.arange(len(sizes)), [len(f) for f in found]), np.concatenate(found)
-        near = a < b
-    near &= parts[a] != parts[b]
+        asking, sought = np.flatnonzero(sides <= 0), np.flatnonzero(sides != 0)
+        tree = CountTree(sizes[sought], counts[sought], parts[sought])
+        found = [sought[tree.within_reach(*p)] for p in zip(sizes[asking].tolist(), counts[asking], parts[asking].tolist(), strict=True)]
+        a, b = np.repeat(asking, [len(f) for f in found]), np.concatenate(found)
+        near = (a < b) | (sides[a] == 0)
     return a[near], b[near]
 
 
@@ -218,7 +228,7 @@ def _closest(a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> np.ndarray:
 
 
 def _search(rows: DataFrame, closest: bool = False) -> DataFrame:
-    """Pairs ``a`` and ``b`` to compare in each group of ``ngram``; rows have node, part and point.
+    """Pairs ``a`` and ``b`` to compare in each group of ``ngram``; rows have node, part, side and point.
 
     With ``closest``, a text has only its most similar one of the groups that are read together.
     """
@@ -233,12 +243,12 @@ def _search(rows: DataFrame, closest: bool = False) -> DataFrame:
             groups = rows_.column("ngram").to_numpy()
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1, [len(groups)]])
             whole = len(cuts) - 1 if batch is None else len(cuts) - 2  # the last group may go on
-            node, part = rows_.column("node").to_numpy(), rows_.column("part").to_numpy()
+            node, part, side = (rows_.column(name).to_numpy() for name in ("node", "part", "side"))
             points = [_unpacked(p) for p in rows_.column("point").to_pylist()]
             sizes, counts = np.array([n for n, _ in points]), np.array([_counts(p) for p in points])
             pairs = [np.zeros((2, 0), np.int64)]
             for low, high in zip(cuts[:whole], cuts[1 : whole + 1], strict=True):
-                pairs.append(np.stack(_group_pairs(sizes[low:high], counts[low:high], part[low:high])) + low)
+                pairs.append(np.stack(_group_pairs(sizes[low:high], counts[low:high], part[low:high], side[low:high])) + low)
             a, b = np.concatenate(pairs, axis=1)
             # The same two texts can meet in many groups.
             text = np.unique(node, return_inverse=True)[1]
@@ -338,12 +348,12 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
         .dropDuplicates(["ngram", "node"])
         .checkpoint()
     )
-    points = rows.where("point is not null").groupBy("node").agg(F.first("point").alias("point")).checkpoint()
+    points = rows.where("point is not null").groupBy("node").agg(F.first("point").alias("point"), F.first("n_shingles").alias("size")).checkpoint()
     # First each text is compared with the one that it shares most of these n-grams with, of the
     # first ones of its groups.
     first = shared.where("node != low").groupBy("node", "low").count().groupBy("node").agg(F.max_by("low", F.struct("count", "low")).alias("low")).checkpoint()
     ends = F.array(F.struct(F.col("node"), F.lit(0).alias("part")), F.struct(F.col("low").alias("node"), F.lit(1).alias("part")))
-    ends = first.select(F.xxhash64("node", "low").alias("ngram"), F.explode(ends).alias("end")).select("ngram", "end.*").join(points, "node")
+    ends = first.select(F.xxhash64("node", "low").alias("ngram"), F.explode(ends).alias("end")).select("ngram", "end.*").join(points, "node").withColumn("side", F.lit(-1))
     links = _compared(docs, text_col, _search(_grouped(ends)).checkpoint()).checkpoint()
     linked = roots(links)
 
@@ -355,8 +365,12 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
     for closest in (True, False):
         labelled = shared.join(linked, "node", "left").select("ngram", "node", part.alias("part"))
         members = labelled.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("of"))
-        several = members.where("low < high").groupBy("n", "of").agg(F.min("ngram").alias("ngram")).select("ngram")
-        found = _search(_grouped(labelled.join(several, "ngram").join(points, "node")), closest).checkpoint()
+        several = members.where("low < high").groupBy("n", "of").agg(F.min("ngram").alias("ngram")).select("ngram", "n").checkpoint()
+        members = labelled.join(several.where(F.col("n") <= BLOCK), "ngram").join(points, "node").withColumn("side", F.lit(-1))
+        large = several.where(F.col("n") > BLOCK)
+        if not large.isEmpty():
+            members = members.select(*_MEMBER).unionByName(_in_blocks(labelled.join(F.broadcast(large), "ngram").join(points, "node")))
+        found = _search(_grouped(members), closest).checkpoint()
         rest = found.join(compared, ["a", "b"], "left_anti").checkpoint()
         links, compared = links.unionByName(_compared(docs, text_col, rest)).checkpoint(), compared.unionByName(rest)
         linked = roots(links)
@@ -365,8 +379,64 @@ def _with_roots(docs: DataFrame, text_col: str) -> DataFrame:
     return rows.drop("rare", "point").join(linked, "node", "left").withColumn("root", part).drop("node")
 
 
+_MEMBER = ("ngram", "node", "part", "side", "point")
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
-    return rows.select("ngram", "node", F.col("part").cast("long").alias("part"), "point").repartition("ngram").sortWithinPartitions("ngram")
+    return rows.select(*_MEMBER).withColumn("part", F.col("part").cast("long")).repartition("ngram").sortWithinPartitions("ngram")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal groups out as pairs of blocks that can hold similar texts; each pair is a group of its own.
+
+    A block has texts of like size. Parts with many texts in a group have their own blocks, as
+    these needn't be searched against each other.
+    """
+    members = members.select("ngram", "node", "part", "size", "point").checkpoint()
+    # Similar texts are at most one of these classes apart.
+    members = members.withColumn("kind", F.floor(F.log(F.col("size")) / float(np.log(100 / SIMILARITY)) + 1e-9))
+    own = members.groupBy("ngram", "part").count().where(F.col("count") > BLOCK // 4).select("ngram", "part", F.col("part").alias("own"))
+    members = members.join(F.broadcast(own), ["ngram", "part"], "left").withColumn("own", F.coalesce("own", F.lit(-1)))
+    blocks = members.groupBy("ngram", "own", "kind").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = members.join(F.broadcast(blocks), ["ngram", "own", "kind"])
+    members = members.withColumn("block", F.xxhash64("ngram", "own", "kind", F.pmod(F.xxhash64("node"), "blocks"))).drop("own", "blocks", "size").checkpoint()
+
+    corner = "ngram long, block long, kind long, low long, high long, least long, top binary"
+
+    def corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = [_unpacked(p) for p in batch.column("point").to_pylist()]
+            if points:
+                tops = pa.array([_counts(p).astype(np.int32).tobytes() for p in points], pa.binary())
+                part = batch.column("part")
+                table = pa.table([*[batch.column(c) for c in ("ngram", "block", "kind")], part, part, pa.array([n for n, _ in points], pa.int64()), tops], names=_CORNER)
+                for block in pa.compute.unique(table.column("block")):
+                    yield from merged(table.filter(pa.compute.equal(table.column("block"), block))).to_batches()
+
+    def merged(table: pa.Table) -> pa.Table:
+        top = np.max([np.frombuffer(t, np.int32) for t in table.column("top").to_pylist()], axis=0)
+        first = {name: table.column(name)[0].as_py() for name in ("ngram", "block", "kind")}
+        ends = {"low": pa.compute.min(table.column("low")), "high": pa.compute.max(table.column("high")), "least": pa.compute.min(table.column("least"))}
+        return pa.Table.from_pylist([first | {k: v.as_py() for k, v in ends.items()} | {"top": top.tobytes()}], schema=table.schema)
+
+    def in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [batch.column(c).to_numpy() for c in ("least", "least_b")]
+            shared = [np.minimum(np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)).sum() for x, y in zip(batch.column("top").to_pylist(), batch.column("top_b").to_pylist(), strict=True)]
+            yield batch.select(["block", "block_b"]).filter(pa.array(np.array(shared, np.int64) >= _needed(*least), pa.bool_()))
+
+    a = members.select("ngram", "block", "kind", "part", "point").mapInArrow(corners, corner).groupBy("block").applyInArrow(merged, corner).checkpoint()
+    b = a.select("ngram", *[F.col(c).alias(f"{c}_b") for c in _CORNER[1:]])
+    one_part = (F.col("low") == F.col("high")) & (F.col("low_b") == F.col("high_b")) & (F.col("low") == F.col("low_b"))
+    pairs = a.join(b, "ngram").where((F.col("block") <= F.col("block_b")) & (F.abs(F.col("kind") - F.col("kind_b")) <= 1) & ~one_part)
+    pairs = pairs.select("block", "block_b", "least", "least_b", "top", "top_b").mapInArrow(in_reach, "block long, block_b long")
+    same = F.col("block") == F.col("block_b")
+    ends = F.when(same, F.array(F.struct("block", F.lit(-1).alias("side")))).otherwise(F.array(F.struct("block", F.lit(0).alias("side")), F.struct(F.col("block_b").alias("block"), F.lit(1).alias("side"))))
+    ends = pairs.select(F.xxhash64("block", "block_b").alias("pair"), F.explode(ends).alias("end")).select("pair", "end.*")
+    return members.drop("ngram").join(ends, "block").withColumnRenamed("pair", "ngram").select(*_MEMBER)
+
+
+_CORNER = ["ngram", "block", "kind", "low", "high", "least", "top"]
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

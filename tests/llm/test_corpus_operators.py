@@ -75,6 +75,36 @@ def test_near_duplicates_around_the_threshold(spark):
     assert sorted(tuple(r) for r in near_duplicates.near_duplicate_groups(made).collect()) == sorted(want)
 
 
+def test_near_duplicates_of_a_common_ngram_are_dealt_out(spark, monkeypatch):
+    """No search holds a whole large group: here near copies, and other texts that share a passage with them."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16, raising=False)
+    search, largest = near_duplicates._search, []
+
+    def watched(rows, *options):
+        largest.append(rows.groupBy("ngram").count().agg(F.max("count")).first()[0] or 0)
+        return search(rows, *options)
+
+    monkeypatch.setattr(near_duplicates, "_search", watched)
+    base, rng = _text(3, 60).split(), np.random.default_rng(4)
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.choice(np.arange(8, 60), i % 6, replace=False):
+            words[at] = f"new{i}"
+        texts.append(" ".join(words if i % 3 else words[: 20 + i // 3]))
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    want = _expected_groups(made.collect())
+    assert sorted(tuple(r) for r in near_duplicates.near_duplicate_groups(made).collect()) == sorted(want)
+    assert 16 < max(largest) <= 4 * 16
+
+
+def test_near_duplicate_search_skips_connected_texts():
+    """A search lists no text of the searching one's own part, however many there are."""
+    sizes, counts, parts = np.full(500, 64), np.ones((500, 64), np.int64), np.repeat([7, 9], [499, 1])
+    tree = near_duplicates.CountTree(sizes, counts, parts)
+    assert tree.within_reach(64, counts[0], 7).tolist() == [499] and len(tree.within_reach(64, counts[0], 9)) == 499
+
+
 def test_tokens_equal_the_reference_encoder(docs, empty):
     pairs = bpe.BytePairs(bpe.vocabulary_path())
     known = tiktoken.Encoding("own", pat_str=bpe.PIECES, mergeable_ranks=pairs.ranks, special_tokens={})
