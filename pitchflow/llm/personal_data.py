@@ -35,9 +35,15 @@ HINT = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][ -]?[0-9]", "phone":
 #: Patterns that propose candidates, and what a text must contain for one.
 WIDE = {
     "email": (r"(?i)(?<![\w.-])[\w.-]{1,64}+ ?[(\[] ?at ?[)\]] ?[\w-]{1,64}+(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[\w-]{1,64}+){1,5}", r"(?i)[(\[] ?at ?[)\]]"),
-    "ip": (r"(?i)(?<![\w:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![\w:])", r"(?i)[0-9a-f]:[0-9a-f]{1,4}:[0-9a-f]"),
+    "ip": (
+        r"(?i)(?<![\w:])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?=[0-9a-f:]*[0-9])(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,6})?::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,6})?)(?![\w:])",
+        r"(?i)::|[0-9a-f]:[0-9a-f]{1,4}:[0-9a-f]",
+    ),
     "card": (r"(?<![\w.+])[0-9]{4}(?:[ ./-]{1,3}[0-9]{4}){3}(?![\w.])", r"[0-9]{4}[ ./-]"),
-    "phone": (r"(?<![\w.+-])[(]?[0-9]{2,5}[)]?(?:[ ./-]{1,2}[0-9]{2,8}){1,4}(?![\w-]|\.[0-9])", r"[0-9]{2}[) ./-]"),
+    "phone": (
+        r"(?<![\w.+-])(?:[0-9]{7,15}|(?:[0-9][ ./-]{1,2})?[(]?[0-9]{2,5}[)]?(?:[ ./-]{1,2}[0-9]{2,8}){1,4})(?![\w-]|\.[0-9])",
+        r"[0-9]{2}[) ./-]|[0-9]{7}",
+    ),
 }
 
 #: Words before a candidate that speak for or against it; then signs of its format.
@@ -48,7 +54,7 @@ CONTEXT = (
     r"(?i)\b(?:ip|ipv6|host|server|address|login|from)\b",
     r"(?i)\b(?:order|invoice|ref|reference|no|number|isbn|version|item|id|part|page|year|total|score)\b",
 )
-FORMAT = (r"(?i)dot", r"^[(]", r"^0", r"^(?:[^0-9]*[0-9]){9}", r"^(?:[^0-9]*[0-9]){13}", r"[/]", r"::|:")
+FORMAT = (r"(?i)dot", r"^[(]", r"^0", r"^(?:[^0-9]*[0-9]){9}", r"^(?:[^0-9]*[0-9]){13}", r"[/]", r":", r"^[^:]*::[^:]*$", r"^(?:[^:]*[0-9a-fA-F]){6}[^:]*:|^[0-9a-fA-F]{4}:")
 N_FEATURES = len(CONTEXT) + len(FORMAT) + len(KINDS)
 
 
@@ -98,9 +104,9 @@ def _features(kind: Column, match: Column, before: Column) -> list[Column]:
 # looks like it.
 _EXAMPLES = {
     "email": (["jo.li (at) mail (dot) example", "kim[at]example.org", "a.b (at) host.example"], ["mail me: %s", "contact %s", "%s", "write to %s"], ["meet (at) noon.then go"], ["we will %s"]),
-    "ip": (["2001:db8:0:1:1:1:1:1", "fe80:0:0:0:2:b3f:fe1e:8329"], ["login from %s", "host %s", "%s"], [], []),
+    "ip": (["2001:db8:0:1:1:1:1:1", "fe80:0:0:0:2:b3f:fe1e:8329", "2001:db8::1", "fe80::2:b3f:fe1e:8329"], ["login from %s", "host %s", "%s"], ["1::2", "a1::b2", "10::20"], ["slice %s", "%s", "item %s"]),
     "card": (["4000 0012 3456 7899", "5100-0000-1234-5678"], ["my card %s", "paid with visa %s", "credit card no %s"], ["1200 3400 5600 7800", "2010-2011-2012-2013"], ["order %s", "item %s", "%s", "total %s"]),
-    "phone": (["(030) 123 4567", "0171 555 0123", "555-010-9999", "020 7946 0000"], ["call %s", "tel %s", "phone: %s", "my mobile is %s", "fax %s"], ["2019-05-12", "12/05/2019", "555-010-9999", "10 000", "0171 555 0123", "3 12 44"], ["%s", "order %s", "on %s", "page %s", "version %s", "invoice no %s", "total %s"]),
+    "phone": (["(030) 123 4567", "0171 555 0123", "555-010-9999", "020 7946 0000", "01715550123", "5550109999", "1-800-555-0199", "1 (800) 555-0199"], ["call %s", "tel %s", "phone: %s", "my mobile is %s", "fax %s"], ["2019-05-12", "12/05/2019", "555-010-9999", "10 000", "0171 555 0123", "3 12 44", "01715550123", "5550109999", "1-800-555-0199", "20190512"], ["%s", "order %s", "on %s", "page %s", "version %s", "invoice no %s", "total %s"]),
 }
 
 

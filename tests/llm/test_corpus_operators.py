@@ -158,6 +158,16 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_in_common_forms(spark):
+    """All numbers and addresses are made up for the test."""
+    found = ["call 01715550123", "call 1-800-555-0199", "my mobile is 01715550124.", "login from 2001:db8::1", "host fe80::1:2", "call (030) 123 4567", "tel 555-010-9999", "host 2001:db8:0:1:1:1:1:1", "mail me: jo.li (at) mail (dot) example"]
+    other = ["order 01715550123", "invoice no 5550109999", "item 1::2", "std::vector", "on 2019-05-12", "total 1-800-555-0199"]
+    texts = spark.createDataFrame(list(enumerate(found + other)), "doc_id long, text string")
+    rows = [r.text for r in personal_data.mask_personal_data(texts).orderBy("doc_id").collect()]
+    assert rows[: len(found)] == ["call [phone]", "call [phone]", "my mobile is [phone].", "login from [ip]", "host [ip]", "call [phone]", "tel [phone]", "host [ip]", "mail me: [email]"]
+    assert rows[len(found) :] == other
+
+
 def test_search_finds_itself_first(docs, empty):
     found = search.search(docs.where("doc_id > 10"), F.col("doc_id") % 2 == 0, k=3).collect()
     assert {(r.query_id, r.doc_id) for r in found if r["rank"] == 1} == {(i, i) for i in range(12, 31, 2)}
