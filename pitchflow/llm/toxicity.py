@@ -222,8 +222,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
     known = labels.where(learn).where("toxic is not null").groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64(id_col), F.col(id_col)]
     some = known.where("toxic = 1").orderBy(*order).limit(SAMPLE).unionAll(known.where("toxic = 0").orderBy(*order).limit(SAMPLE))
-    # At most 2 x SAMPLE ids are broadcast.
-    rows = docs.select(id_col, text_col).join(F.broadcast(some), id_col).select(text_col, "toxic", id_col).limit(4 * SAMPLE).collect()
+    # At most 2 x SAMPLE ids are broadcast, and each gives one text however often it is repeated.
+    texts = docs.select(id_col, text_col).join(F.broadcast(some), id_col).groupBy(id_col, "toxic").agg(F.min(text_col).alias("text"))
+    rows = texts.select("text", "toxic", id_col).collect()
     rows.sort(key=lambda r: (r[2], r[0] or ""))
     toxic, clean = known.agg(F.count(F.when(F.col("toxic") == 1, 1)), F.count(F.when(F.col("toxic") == 0, 1))).first()
     prior = float(np.log((toxic + 1) / (clean + 1)) - np.log((min(toxic, SAMPLE) + 1) / (min(clean, SAMPLE) + 1)))

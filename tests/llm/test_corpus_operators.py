@@ -231,6 +231,16 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score_toxicity(empty, labels, F.lit(True)).count() == 0
 
 
+def test_toxicity_with_a_repeated_id(spark, monkeypatch):
+    """Copies of one labelled text don't crowd out the others; a made-up word stands for an insult."""
+    monkeypatch.setattr(toxicity, "SAMPLE", 20)
+    rows = [(0, _text(0, 40))] * 200 + [(i, _text(i, 40) + (" grr" if i % 2 else "")) for i in range(1, 40)]
+    made = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(made, labels, F.lit(True)).where("doc_id > 0").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in scored) > 0.9 * len(scored)
+
+
 def test_main_text_of_pages(spark):
     chain = main_text.trained()
     pages = [(np.array([main_text.features(b) for b in main_text.blocks(p)]), y) for p, y in main_text.labelled_pages(100, seed=7) if y]
