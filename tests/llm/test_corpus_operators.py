@@ -77,7 +77,7 @@ def test_near_duplicates_around_the_threshold(spark):
 
 def test_near_duplicates_of_a_common_ngram_are_dealt_out(spark, monkeypatch):
     """No search holds a whole large group: here near copies, and other texts that share a passage with them."""
-    monkeypatch.setattr(near_duplicates, "BLOCK", 16, raising=False)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4, raising=False)
     search, largest = near_duplicates._search, []
 
     def watched(rows, *options):
@@ -95,7 +95,7 @@ def test_near_duplicates_of_a_common_ngram_are_dealt_out(spark, monkeypatch):
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     want = _expected_groups(made.collect())
     assert sorted(tuple(r) for r in near_duplicates.near_duplicate_groups(made).collect()) == sorted(want)
-    assert 16 < max(largest) <= 4 * 16
+    assert 4 < max(largest) <= 16
 
 
 def test_near_duplicate_search_skips_connected_texts():
