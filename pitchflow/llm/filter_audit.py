@@ -13,17 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchflow.session import read_table
+from pitchflow.session import read_table, shared_dir
 
 #: Sequences grow with the factorial of the number of filters.
 MOST_FILTERS = 6
 
+#: Every beginning of every order, with what its last filter does to each set of failed filters.
 STEPS = """
-WITH RECURSIVE steps (prefix, applied, bit, failed) AS (
-    SELECT '', 0, 0, failed FROM {cells}
+WITH RECURSIVE filters AS (
+    SELECT substr(:letters, i, 1) AS letter, shiftleft(1, i - 1) AS bit FROM explode(sequence(1, length(:letters))) AS t (i)
+), steps (prefix, applied, bit, failed) AS (
+    SELECT '', 0, 0, failed FROM explode(sequence(0, shiftleft(1, length(:letters)) - 1)) AS t (failed)
     UNION ALL
-    SELECT concat(s.prefix, f.letter), s.applied | s.bit, f.bit, s.failed
-    FROM steps s JOIN {filters} f ON (s.applied | s.bit) & f.bit = 0
+    SELECT /*+ BROADCAST(f) */ concat(s.prefix, f.letter), s.applied | s.bit, f.bit, s.failed
+    FROM steps s JOIN filters f ON (s.applied | s.bit) & f.bit = 0
 )
 SELECT prefix, length(prefix) AS step, failed,
        failed & (applied | bit) = 0 AS kept,
@@ -48,12 +51,11 @@ def audit_filters(failures: DataFrame, letters: str, part: str, marks: Sequence[
     if not 0 < len(letters) <= MOST_FILTERS or len(set(letters)) < len(letters):
         raise ValueError(f"letters must be 1 to {MOST_FILTERS} different ones")
     spark = failures.sparkSession
+    shared_dir(spark)
     found = failures.groupBy(F.coalesce(part, F.lit("")).alias("part"), "failed").agg(
         F.count("*").alias("n"), *[F.count_if(m).alias(m) for m in marks]
     )
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
-    cells = spark.range(1 << len(letters)).select(F.col("id").cast("int").alias("failed"))
-    steps = spark.sql(STEPS, cells=cells, filters=filters)
+    steps = spark.sql(STEPS, args={"letters": letters})
 
     def sum_if(condition: str, n: str = "n") -> Column:
         return F.sum(F.when(F.col(condition), F.col(n)).otherwise(0))
@@ -62,7 +64,7 @@ def audit_filters(failures: DataFrame, letters: str, part: str, marks: Sequence[
         *[sum_if(c).alias(c) for c in ("kept", "removed", "redundant")],
         sum_if("only_this").alias("unique_fails"),
         *[sum_if("removed", m).alias(f"{m}_lost") for m in marks],
-    )
+    ).checkpoint()
     # An order's steps are those of its beginnings.
     whole = counts.where(F.col("step") == len(letters)).select("part", F.col("prefix").alias("filter_order"))
     orders = whole.select("part", "filter_order", F.explode(F.sequence(F.lit(1), F.lit(len(letters)))).alias("step"))
