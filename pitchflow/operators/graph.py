@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,15 +155,15 @@ def triangle_count(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] =
     Each undirected triangle u < v < w is found once from its wedge at u, then credited to its
     three corners.
     """
-    und = edges.select(
-        *keys, F.least("from_player", "to_player").alias("u"), F.greatest("from_player", "to_player").alias("v")
-    ).where(F.col("u") != F.col("v")).distinct()
+    # As structs, missing ids compare like any other.
+    ends = F.struct(F.col("from_player").alias("id")), F.struct(F.col("to_player").alias("id"))
+    und = edges.select(*keys, F.least(*ends).alias("u"), F.greatest(*ends).alias("v")).where(F.col("u") != F.col("v")).distinct()
     e1 = und
     e2 = und.select(*keys, F.col("u"), F.col("v").alias("w"))
     wedges = null_safe_join(e1, e2, [*keys, "u"], "inner").where(F.col("v") < F.col("w"))
     closing = und.select(*keys, F.col("u").alias("v"), F.col("v").alias("w"), F.lit(True).alias("closed"))
     tris = null_safe_join(wedges, closing, [*keys, "v", "w"], "inner")
-    corners = tris.select(*keys, F.explode(F.array("u", "v", "w")).alias("player_id"))
+    corners = tris.select(*keys, F.explode(F.array("u", "v", "w")).alias("corner")).select(*keys, F.col("corner.id").alias("player_id"))
     counts = corners.groupBy(*keys, "player_id").agg(F.count(F.lit(1)).alias("triangles"))
     out = null_safe_join(vertices.select(*keys, "player_id"), counts, [*keys, "player_id"], "left")
     return out.select(*keys, "player_id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
@@ -249,15 +249,21 @@ def window_insights(window: DataFrame, keys: Sequence[str] = ("match_key",), ord
     """One insight per graph key from its pass window.
 
     ``triangles`` and ``influence`` are maps keyed by player id (keys in ascending order),
-    ``possession_team`` the team of the window's last pass, plus vertex, edge and pass counts.
+    ``possession_team`` the team of the window's last pass, plus vertex, edge and pass counts. Players
+    without an id count as one vertex, which the maps leave out.
     """
     ks = list(keys)
     window = window.select(*ks, *order, "from_player", "to_player", "team").checkpoint()
     edges = window.select(*ks, "from_player", "to_player").distinct()
-    metrics = graph_metrics(edges, ks, materialize=False)
-    maps = metrics.groupBy(*ks).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("player_id", "triangles")))).alias("triangles"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("player_id", "influence")))).alias("influence"),
+
+    def by_player(metric: str) -> Column:
+        named = F.when(F.col("player_id").isNotNull(), F.struct("player_id", metric))
+        return F.map_from_entries(F.array_sort(F.collect_list(named))).alias(metric)
+
+    # A window's passes bound its graph, so each one fits a task.
+    maps = _local_metrics(edges, ks, TOLERANCE, RESET).groupBy(*ks).agg(
+        by_player("triangles"),
+        by_player("influence"),
         F.count(F.lit(1)).alias("n_vertices"),
     )
     o = F.struct(*[F.col(c) for c in order])

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from pitchflow.operators import possession, reports
 from pitchflow.operators.sequence import null_safe_join
-from pitchflow.session import read_table, scratch_path
+from pitchflow.session import read_table, scratch_path, written
+from pitchflow.sources import tracking_csv as tc
+from pitchflow.sources.insights import latest_published
+from pitchflow.sources.tracking_files import read_tracking_files
 from pitchflow.streaming import pipeline as P
 from pitchflow.streaming.replay import replay_topic
 from pitchflow.streaming.sinks import BATCH, read_latest
 from pitchflow.streaming.sources import read_topic_files
+from pitchflow.streaming.topics import FolderTopic
 
 #: A recording is cut into at least so many slices, and none has many more messages than this.
 REPLAY_FILES, REPLAY_MESSAGES = 4, 20_000
@@ -133,3 +137,18 @@ def dashboard_live_view(spark: SparkSession, base_dir: str) -> DataFrame:
     insight = read_latest(spark, feed_out, ["match_key"])
     share = read_latest(spark, f"{engine_out}/share", ["match_key"])
     return live_view(latest, insight, share)
+
+
+def tracking_files_to_insights(spark: SparkSession, path: str) -> DataFrame:
+    """From the tracking files below ``path`` to the last insight of each match, through both topics.
+
+    The files' frames are published to a telemetry topic and replayed to the live engine, which
+    publishes its insights to another topic. A match without a pass has no row.
+    """
+    base = scratch_path(spark, "files-to-insights")
+    telemetry, insights = FolderTopic("player_telemetry", f"{base}/telemetry"), FolderTopic("tactical_insights", f"{base}/insights")
+    frames = tc.ingest_frames(read_tracking_files(spark, path))
+    telemetry.publish(written(tc.telemetry_messages(frames), "frame-messages"))
+    P.start_insights(telemetry.stream(spark), insights, f"{base}/engine", available_now=True).awaitTermination()
+    found = latest_published(insights.records(spark))
+    return found.select(F.col("match_key").cast("bigint").alias("match_id"), "n_passes", "triangles", "influence", "possession_team")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchflow.session import read_table, scratch_path
+from pitchflow.session import read_table, scratch_path, written
 from pitchflow.streaming.replay import replay_topic
 from pitchflow.sources import match_sheet as ms
 from pitchflow.sources import tracking_csv as tc
@@ -58,7 +58,7 @@ def csv_ball(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_player_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Speed of every tracking sample from the player's previous sample."""
-    s = tc.player_speed(tc.positions(tc.aligned_frames(lines_of(spark, base_dir))))
+    s = tc.player_speed(tc.positions(written(tc.aligned_frames(lines_of(spark, base_dir)), "tracking-frames")))
     return s.select("match_id", "frame_id", "slot", "player_id", "speed")
 
 

@@ -65,6 +65,11 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
+#: A record's headers, as a Kafka source returns them on demand.
+HEADERS = T.StructField(
+    "headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
+)
+
 FRAME_COLUMNS = ["match_key", "partition", "offset", "arrived", "ts_ms", "ball", "players"]
 FRAME_ORDER = ["ts_ms", "partition", "offset"]
 ARRIVAL_ORDER = ["arrived", "partition", "offset"]

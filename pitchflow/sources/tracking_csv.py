@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchflow.functions import cap_speed, distance, player_key, round2
 from pitchflow.operators.sequence import with_previous, with_running_sum
+from pitchflow.session import written
 
 PITCH_LENGTH = 105.0
 PITCH_WIDTH = 68.0
@@ -154,11 +155,14 @@ def _samples(cols: Column, cells: Column, team: str) -> Column:
 
 def aligned_frames(lines: DataFrame) -> DataFrame:
     """Every aligned frame with its samples array (home in column order, then away), the home
-    ball and the home time. The shared first stage of the CSV jobs."""
+    ball and the home time. The shared first stage of the CSV jobs.
+
+    The split lines are written once, since numbering and pairing them read them several times.
+    """
     cells = split_lines(lines)
-    headers = file_headers(cells)
+    headers = written(file_headers(cells), "tracking-headers")
     roster = header_roster(headers)
-    rows = data_rows(classify_lines(cells, headers))
+    rows = data_rows(written(classify_lines(cells, headers), "tracking-cells"))
     pairs = align_teams(rows)
     home_width = headers.where(F.col("team") == "Home").select("match_id", F.col("width").alias("home_width"))
     d = pairs.join(_roster_arrays(roster), "match_id", "left").join(home_width, "match_id", "left")
@@ -212,7 +216,7 @@ def ingest_frames(lines: DataFrame) -> DataFrame:
     ``players`` holds ``(id, team, x, y, vel)`` in slot order with ``vel`` the recomputed
     speed; a frame without present samples has an empty array.
     """
-    frames = aligned_frames(lines)
+    frames = written(aligned_frames(lines), "tracking-frames")
     speeds = player_speed(positions(frames))
     nested = speeds.groupBy("match_id", "frame_id").agg(
         F.array_sort(

@@ -8,7 +8,7 @@ reference engine's state.
 
 Each micro-batch emits, per match with frames in it, four kinds of rows in one schema:
 ``pass`` (new passes), ``window`` (the whole current window), ``share`` (running possession
-share) and ``late`` (kept and late frame counts).
+share) and ``late`` (kept and late frame counts; a message that a later batch reads again is late).
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def kept_mask(ts: np.ndarray, part: np.ndarray, off: np.ndarray, last: tuple | N
 def _engine(n_window: int, trigger_ms: int):
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         match_key = key[0]
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(["partition", "offset"])
         pdf = pdf.sort_values(["arrived", "partition", "offset"], kind="mergesort", ignore_index=True)
         if state.exists:
             (last_ts, last_p, last_o, touch_id, touch_team, has_touch, credit_team, has_credit, pend_visible,

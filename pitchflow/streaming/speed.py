@@ -39,7 +39,7 @@ def speed_input(frames: DataFrame) -> DataFrame:
 
 def _speed_step(cap: float):
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(["partition", "offset", "slot"], ignore_index=True)
         if state.exists:
             last_ts, last_p, last_o, players_json = state.get
             last = (last_ts, last_p, last_o)
@@ -55,11 +55,13 @@ def _speed_step(cap: float):
         s = pdf.merge(keep, on=["partition", "offset"], how="inner").sort_values(["_order", "slot"], kind="mergesort")
         s = s.reset_index(drop=True)
         pid = s["player_id"].astype(object).where(s["player_id"].notna(), None)
-        # Previous sample of the same player: within the batch, else from state.
+        # The player's last sample in an earlier frame: within the batch, else from state.
         grp = pid.map(lambda v: _NO_ID if v is None else v)
-        prev_x = s.groupby(grp, sort=False)["x"].shift(1)
-        prev_y = s.groupby(grp, sort=False)["y"].shift(1)
-        prev_t = s.groupby(grp, sort=False)["ts_ms"].shift(1)
+        last_of_frame = s.groupby([grp, s["_order"]], sort=False).tail(1)
+        before = last_of_frame[["x", "y", "ts_ms"]].groupby(grp[last_of_frame.index], sort=False).shift(1)
+        before.index = pd.MultiIndex.from_arrays([grp[last_of_frame.index], last_of_frame["_order"]])
+        before = before.reindex(pd.MultiIndex.from_arrays([grp, s["_order"]])).reset_index(drop=True)
+        prev_x, prev_y, prev_t = before["x"], before["y"], before["ts_ms"]
         first = prev_t.isna()
         for i in np.flatnonzero(first.to_numpy()):
             hit = seen.get(pid.iat[i])

@@ -202,6 +202,7 @@ def live_speeds(frames, cap=12.0):
     for key, fs in kept.items():
         seen = {}
         for f in fs:
+            now = {}
             for slot, (pid, _team, x, y, _v) in enumerate(f["players"]):
                 prev = seen.get(pid)
                 v = 0.0
@@ -210,5 +211,6 @@ def live_speeds(frames, cap=12.0):
                     if dt > 0:
                         v = math.sqrt((x - prev[0]) ** 2 + (y - prev[1]) ** 2) / (dt / 1000.0)
                 out[(f["partition"], f["offset"], slot)] = math.floor(min(v, cap) * 100 + 0.5) / 100
-                seen[pid] = (x, y, f["ts_ms"])
+                now[pid] = (x, y, f["ts_ms"])
+            seen |= now
     return out
