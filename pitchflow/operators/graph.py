@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchflow.operators.sequence import null_safe_join
+from pitchflow.operators.sequence import null_safe_join, with_running_sum
 from pitchflow.session import scratch_path
 from pitchflow.schemas import FRAME_ORDER
 
@@ -30,6 +30,8 @@ TOLERANCE = 0.001
 RESET = 0.15
 LOCAL_LIMIT = 20_000
 DENSE_VERTICES = 1_500
+#: Passes of one match that a task slides over.
+SPAN = 5_000
 
 
 def recent_passes(
@@ -274,29 +276,63 @@ def window_insights(window: DataFrame, keys: Sequence[str] = ("match_key",), ord
     return null_safe_join(null_safe_join(maps, summary, ks), n_edges, ks)
 
 
-def history_windows(
+def _slide(n: int, keys: Sequence[str], time: str, trigger_ms: int):
+    """Solve the graph of a task's window at the end of every interval, passing over its passes once."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("pass_no", ignore_index=True)
+        codes, names = pd.factorize(pd.concat([rows["from_player"], rows["to_player"]]), use_na_sentinel=False)
+        names = [None if pd.isna(name) else name for name in names]
+        pairs, edge = np.unique(codes[: len(rows)] * len(names) + codes[len(rows) :], return_inverse=True)
+        ends = (rows[time].to_numpy(np.int64) // trigger_ms + 1) * trigger_ms
+        last = np.append(ends[1:] != ends[:-1], True)
+        first_no, times = int(rows["pass_no"].iloc[0]), np.zeros(len(pairs), np.int64)
+        start, found = 0, []
+        for i, own in enumerate(rows["own"].tolist()):
+            times[edge[i]] += 1
+            if i - start == n:
+                times[edge[start]] -= 1
+                start += 1
+            if not own or not last[i]:
+                continue
+            used = pairs[times > 0]
+            players, at = np.unique(np.concatenate([used // len(names), used % len(names)]), return_inverse=True)
+            triangles, influence = _solve_graph(at[: len(used)], at[len(used) :], len(players), TOLERANCE, RESET)
+            named = sorted((names[p], t, r) for p, t, r in zip(players.tolist(), triangles.tolist(), influence.tolist()) if names[p] is not None)
+            maps = {name: t for name, t, _ in named}, {name: r for name, _, r in named}
+            found.append((int(ends[i]), min(n, first_no + i), *maps, rows["team"].iat[i]))
+        out = pd.DataFrame(found, columns=["as_of_ms", "n_passes", "triangles", "influence", "possession_team"])
+        for place, key in enumerate(keys):
+            out.insert(place, key, rows[key].iat[0])
+        return out
+
+    return run
+
+
+def insights_over_time(
     passes: DataFrame,
     trigger_ms: int = 5000,
     n: int = WINDOW_PASSES,
     keys: Sequence[str] = ("match_key",),
     order: Sequence[str] = FRAME_ORDER,
     slice_ms: int = 60_000,
+    span: int = SPAN,
 ) -> DataFrame:
-    """The pass window each match shows at every trigger boundary that follows a new pass.
+    """The insight each match shows at every trigger boundary that follows a new pass.
 
-    Passes are numbered per match in order; for every trigger interval holding a pass, the
-    window is the last ``n`` passes before the boundary ``as_of_ms``. Windows are listed as
-    pass numbers and equi-joined back to the passes, so each window row is one pass.
+    It covers the last ``n`` passes before the boundary ``as_of_ms``; ``order`` starts with the time in
+    ms. Each task slides over ``span`` passes of a match, which are at least ``n``, and those before them
+    that its first windows need. So a long match is spread over many tasks and no window is stored.
     """
-    from pitchflow.operators.sequence import with_running_sum
-
-    ks = list(keys)
-    t = F.lit(int(trigger_ms))
-    numbered = with_running_sum(passes, ks, list(order), F.lit(1), F.floor(F.col("ts_ms") / slice_ms), "pass_no")
-    bounds = numbered.groupBy(*ks, ((F.floor(F.col("ts_ms") / t) + 1) * t).cast("bigint").alias("as_of_ms")).agg(
-        F.max("pass_no").alias("hi")
-    )
-    members = bounds.select(
-        *ks, "as_of_ms", F.explode(F.sequence(F.greatest(F.lit(1), F.col("hi") - (n - 1)), F.col("hi"))).alias("pass_no")
-    )
-    return null_safe_join(members, numbered, [*ks, "pass_no"])
+    ks, time = list(keys), order[0]
+    numbered = with_running_sum(passes, ks, list(order), F.lit(1), F.floor(F.col(time) / slice_ms), "pass_no")
+    part, place = F.floor((F.col("pass_no") - 1) / span), (F.col("pass_no") - 1) % span
+    # The next part needs the end of this one, and the one before needs to see when its last interval ends.
+    after = F.when(place > span - n, part + 1)
+    before = F.when((place == 0) & (part > 0), part - 1)
+    dealt = numbered.select(
+        *ks, time, "from_player", "to_player", "team", "pass_no", part.alias("home"), F.explode(F.array_compact(F.array(part, after, before))).alias("part")
+    ).withColumn("own", F.col("home") == F.col("part"))
+    maps = "as_of_ms long, n_passes long, triangles map<string, long>, influence map<string, double>, possession_team string"
+    schema = T.StructType([*[passes.schema[k] for k in ks], *T.StructType.fromDDL(maps)])
+    return dealt.drop("home").groupBy(*ks, "part").applyInPandas(_slide(n, ks, time, trigger_ms), schema)

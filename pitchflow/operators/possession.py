@@ -54,14 +54,21 @@ def nearest_player(frames: DataFrame, id_cols: Sequence[str] = FRAME_ID) -> Data
 
 def ball_touches(frames: DataFrame, radius: float = TOUCH_RADIUS, id_cols: Sequence[str] = FRAME_ID) -> DataFrame:
     """Frames whose nearest player is within ``radius`` metres (inclusive)."""
-    return nearest_player(frames, id_cols).where(F.col("dist") <= F.lit(float(radius)))
+    return touches_of(nearest_player(frames, id_cols), radius)
+
+
+def touches_of(near: DataFrame, radius: float = TOUCH_RADIUS) -> DataFrame:
+    """The rows of :func:`nearest_player` that are touches."""
+    return near.where(F.col("dist") <= F.lit(float(radius)))
 
 
 def possession_timeline(
-    frames: DataFrame, radius: float = TOUCH_RADIUS, keys: Sequence[str] = ("match_key",), slice_ms: int = SLICE_MS
+    near: DataFrame, radius: float = TOUCH_RADIUS, keys: Sequence[str] = ("match_key",), slice_ms: int = SLICE_MS
 ) -> DataFrame:
-    """Touch-level possessor of every frame: the latest touch at or before it, with no time limit."""
-    near = nearest_player(frames)
+    """Touch-level possessor of every frame: the latest touch at or before it, with no time limit.
+
+    ``near`` has the frames' nearest players.
+    """
     touch = F.when(
         F.col("dist") <= F.lit(float(radius)),
         F.struct(F.col("player_id").alias("id"), F.col("team").alias("team"), F.col("ts_ms").alias("ts")),
@@ -106,9 +113,9 @@ def detect_passes(
     )
 
 
-def telemetry_passes(frames: DataFrame, radius: float = TOUCH_RADIUS) -> DataFrame:
-    """Every completed pass of every match in a set of decoded frames."""
-    return detect_passes(ball_touches(frames, radius)).select(
+def telemetry_passes(touches: DataFrame) -> DataFrame:
+    """Every completed pass of every match, from the touches of decoded frames."""
+    return detect_passes(touches).select(
         "match_key", "partition", "offset", "ts_ms", "from_player", "to_player", "team"
     )
 

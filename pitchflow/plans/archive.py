@@ -62,6 +62,11 @@ def archive_window_insight(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def archive_insight_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The insight each archived match would have shown at every 5-second boundary that follows a new pass."""
+    return G.insights_over_time(clean_events(spark, base_dir), keys=["match_id"], order=pa.ARCHIVE_ORDER)
+
+
 def archive_top_passers(spark: SparkSession, base_dir: str, k: int = TOP_PASSERS) -> DataFrame:
     """The players who completed most valid passes per match, with their distinct receivers."""
     per = clean_events(spark, base_dir).groupBy("match_id", F.col("from_player").alias("player_id")).agg(

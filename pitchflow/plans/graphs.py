@@ -62,9 +62,7 @@ def graph_insights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def insight_history(spark: SparkSession, base_dir: str, trigger_ms: int = TRIGGER_MS) -> DataFrame:
     """The insight each match would show at every trigger boundary that follows a new pass."""
-    windows = G.history_windows(passes_of(spark, base_dir), trigger_ms)
-    ins = G.window_insights(windows, ["match_key", "as_of_ms"])
-    return ins.select("match_key", "as_of_ms", F.col("n_passes").cast("bigint"), "triangles", "influence", "possession_team")
+    return G.insights_over_time(passes_of(spark, base_dir), trigger_ms)
 
 
 def encode_insights(history: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchflow.operators import possession, reports
 from pitchflow.operators.sequence import null_safe_join
+from pitchflow.plans.telemetry import telemetry_passes
 from pitchflow.session import read_table, scratch_path, written
 from pitchflow.sources import tracking_csv as tc
 from pitchflow.sources.insights import latest_published
@@ -22,6 +23,7 @@ from pitchflow.streaming.replay import replay_topic
 from pitchflow.streaming.sinks import BATCH, read_latest
 from pitchflow.streaming.sources import read_topic_files
 from pitchflow.streaming.topics import FolderTopic
+from pitchflow.tables import KeyedReplaceTable
 
 #: A recording is cut into at least so many slices, and none has many more messages than this.
 REPLAY_FILES, REPLAY_MESSAGES = 4, 20_000
@@ -152,3 +154,50 @@ def tracking_files_to_insights(spark: SparkSession, path: str) -> DataFrame:
     P.start_insights(telemetry.stream(spark), insights, f"{base}/engine", available_now=True).awaitTermination()
     found = latest_published(insights.records(spark))
     return found.select(F.col("match_key").cast("bigint").alias("match_id"), "n_passes", "triangles", "influence", "possession_team")
+
+
+#: What names a pass: the message of the frame in which it was received.
+PASS_KEY = ["partition", "offset"]
+
+
+def pass_corrections(recorded: DataFrame, archive: DataFrame) -> DataFrame:
+    """What to do with each pass of ``recorded`` so that it has the passes of ``archive``.
+
+    ``action`` is ``keep``, ``update`` (another passer), ``insert`` or ``delete``; the passers on both
+    sides are in ``live_from`` and ``archive_from``.
+    """
+    rest = ["match_key", "ts_ms", "to_player", "team"]
+    sides = [
+        passes.select(*PASS_KEY, F.struct(*rest, "from_player").alias(name)) for passes, name in ((recorded, "live"), (archive, "archive"))
+    ]
+    both = sides[0].join(sides[1], PASS_KEY, "full")
+    action = (
+        F.when(F.col("live").isNull(), "insert")
+        .when(F.col("archive").isNull(), "delete")
+        .when(F.col("live").eqNullSafe(F.col("archive")), "keep")
+        .otherwise("update")
+    )
+    row = F.coalesce("archive", "live")
+    return both.select(
+        row["match_key"].alias("match_key"),
+        *PASS_KEY,
+        *[row[c].alias(c) for c in rest[1:]],
+        F.col("live.from_player").alias("live_from"),
+        F.col("archive.from_player").alias("archive_from"),
+        action.alias("action"),
+    )
+
+
+def correct_passes(table: KeyedReplaceTable, archive: DataFrame) -> DataFrame:
+    """Correct a table of recorded passes until it has those of ``archive``; returns what was done."""
+    todo = written(pass_corrections(table.read(), archive), "corrections")
+    table.correct(todo.where("action != 'keep'").withColumn("from_player", F.col("archive_from")), PASS_KEY)
+    return todo
+
+
+def live_pass_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record the passes live, then correct them by those of the full archive, late frames included."""
+    recorded = stream_passes(spark, base_dir)
+    table = KeyedReplaceTable(spark, scratch_path(spark, "recorded-passes"), recorded.schema, "match_key")
+    table.replace(recorded)
+    return correct_passes(table, telemetry_passes(spark, base_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchflow.operators import motion, possession, reports
 from pitchflow.operators import graph as G
-from pitchflow.session import read_table, scratch_path
+from pitchflow.session import read_table, scratch_path, written
 from pitchflow.sources import telemetry as tel
 
 FRAME_OUT = ["match_key", "partition", "offset", "arrived", "ts_ms", "ball", "players"]
@@ -18,6 +18,21 @@ def frames_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return tel.accepted_frames(read_table(spark, base_dir, "telemetry"))
 
 
+def nearest_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The player nearest the ball in every accepted frame.
+
+    Messages are reduced to these few columns before repeated reads are dropped, and the rows are
+    written once, as the ordered scans of a match read them several times.
+    """
+    frames = tel.parse_frames(read_table(spark, base_dir, "telemetry")).where(F.col("reason").isNull())
+    near = possession.nearest_player(frames, ["topic", *possession.FRAME_ID])
+    return written(near.distinct().drop("topic"), "nearest")
+
+
+def touches_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return possession.touches_of(nearest_of(spark, base_dir))
+
+
 def telemetry_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode the topic, write accepted frames and the quarantine, and return the frames table."""
     base = scratch_path(spark, "telemetry_decode")
@@ -48,28 +63,32 @@ def telemetry_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """The player nearest the ball in every accepted frame."""
-    return possession.nearest_player(frames_of(spark, base_dir))
+    return nearest_of(spark, base_dir)
 
 
 def ball_touches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frames whose nearest player is within the touch radius."""
-    return possession.ball_touches(frames_of(spark, base_dir))
+    return touches_of(spark, base_dir)
 
 
 def possession_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Touch-level possessor of every accepted frame."""
-    return possession.possession_timeline(frames_of(spark, base_dir))
+    return possession.possession_timeline(nearest_of(spark, base_dir))
 
 
 def passes_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return possession.telemetry_passes(frames_of(spark, base_dir))
+    return possession.telemetry_passes(touches_of(spark, base_dir))
+
+
+#: Passes of one match in this much time are written by one task.
+WRITE_MS = 600_000
 
 
 def telemetry_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every completed pass, appended to a passes table clustered by match; returns the table."""
+    """Every completed pass, appended to a passes table clustered by match and time; returns the table."""
     path = scratch_path(spark, "passes")
     passes = passes_of(spark, base_dir)
-    passes.repartition("match_key").sortWithinPartitions("match_key", "ts_ms", "partition", "offset").write.mode(
+    passes.repartition("match_key", F.floor(F.col("ts_ms") / WRITE_MS)).sortWithinPartitions("match_key", "ts_ms", "partition", "offset").write.mode(
         "append"
     ).parquet(path)
     return spark.read.parquet(path)
@@ -77,23 +96,28 @@ def telemetry_passes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def possession_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maximal runs of touches by one team, with duration, touches and passes."""
-    return possession.possession_spells(possession.ball_touches(frames_of(spark, base_dir)))
+    return possession.possession_spells(touches_of(spark, base_dir))
+
+
+def positions_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Player samples of frames that are written once, for scans that read them several times."""
+    return motion.positions(written(frames_of(spark, base_dir).select(*FRAME_OUT), "frames"))
 
 
 def telemetry_player_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recomputed speed of every player sample, in data time."""
-    s = motion.with_step(motion.positions(frames_of(spark, base_dir)))
+    s = motion.with_step(positions_of(spark, base_dir))
     return s.select("match_key", "partition", "offset", "slot", "player_id", "ts_ms", "speed")
 
 
 def player_distance_covered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance covered, samples and top speed per player and match."""
-    return motion.distance_covered(motion.with_step(motion.positions(frames_of(spark, base_dir))))
+    return motion.distance_covered(motion.with_step(positions_of(spark, base_dir)))
 
 
 def speed_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate speed percentiles per player and match."""
-    return motion.speed_quantiles(motion.with_step(motion.positions(frames_of(spark, base_dir))))
+    return motion.speed_quantiles(motion.with_step(positions_of(spark, base_dir)))
 
 
 def telemetry_frame_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,15 +147,14 @@ def team_lineup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def possession_team(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team of the last pass beside the team of the last touch, per match."""
-    frames = frames_of(spark, base_dir)
-    touches = possession.ball_touches(frames)
+    touches = touches_of(spark, base_dir)
     return possession.possession_team(possession.detect_passes(touches), touches)
 
 
 def possession_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Possession share per match, crediting frames by the latest visible pass."""
-    frames = frames_of(spark, base_dir)
-    return possession.possession_share(frames, possession.telemetry_passes(frames))
+    near = nearest_of(spark, base_dir)
+    return possession.possession_share(near, possession.telemetry_passes(possession.touches_of(near)))
 
 
 def telemetry_pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,17 +31,6 @@ FRAME_MESSAGE = T.StructType(
     ]
 )
 
-# The same top-level fields read as raw JSON text: this parse fails only on text that is not
-# a JSON object, which separates malformed messages from messages with a badly typed field.
-OBJECT_SHAPE = T.StructType(
-    [
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("ball", T.StringType()),
-        T.StructField("players", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
-
 INSIGHT_MESSAGE = T.StructType(
     [
         T.StructField("type", T.StringType()),

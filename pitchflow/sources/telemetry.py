@@ -2,9 +2,8 @@
 
 A topic record carries ``key`` (the match id as text), ``value`` (one JSON frame) and its
 position ``(topic, partition, offset)``. Re-reads of one position are the same message and
-collapse to one row. The JSON is parsed once with the fixed frame schema; a second,
-all-text parse runs only on records whose typed parse failed, to tell malformed text from a
-badly typed field.
+collapse to one row. The JSON is read with the fixed frame schema; a second pass over the text
+converts nothing and only checks that it is one whole object.
 """
 
 from __future__ import annotations
@@ -23,6 +22,12 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(MESSAGE_KEY)
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else; ``from_json`` ignores what follows it."""
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_: string>>")
+    return F.coalesce((F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull(), F.lit(False))
+
+
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
@@ -53,13 +58,7 @@ def parse_frames(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         m=parsed,
     )
     empty = F.col("value").isNull() | (F.length("value") == 0)
-    closed = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")  # from_json ignores what follows the object
-    utf8 = F.is_valid_utf8(F.col("value").cast("string"))
-    # Only records whose typed parse failed need the object-shape parse.
-    shape = F.from_json(text, schemas.OBJECT_SHAPE, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    is_object = F.when(F.col("m").isNull(), F.lit(False)).when(
-        F.col("m._corrupt").isNull(), F.lit(True)
-    ).otherwise(shape.isNotNull() & shape["_corrupt"].isNull())
+    utf8 = F.is_valid_utf8(text)
     ball = F.col("m.ball")
     ball_ok = ball.isNotNull() & _finite(ball["x"]) & _finite(ball["y"])
     players = F.filter(F.col("m.players"), _usable_player)
@@ -67,7 +66,7 @@ def parse_frames(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     def reason_of(df):
         return (
             F.when(empty, F.lit("empty"))
-            .when(~utf8 | ~closed | ~is_object, F.lit("not_json"))
+            .when(~utf8 | ~is_one_object(text), F.lit("not_json"))
             .when(F.col("m.timestamp").isNull(), F.lit("bad_timestamp"))
             .when(~ball_ok, F.lit("bad_ball"))
             .when(F.coalesce(F.size("players"), F.lit(-1)) < 1, F.lit("no_players"))
@@ -91,7 +90,7 @@ def decode_telemetry(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ts_ms, ball, players`` (and ``topic``); ``rejects`` has ``match_key, partition, offset,
     reason``. Redelivered copies (a new offset) stay separate messages.
     """
-    parsed = parse_frames(distinct_messages(raw))
+    parsed = distinct_messages(parse_frames(raw))
     frames = parsed.where(F.col("reason").isNull()).drop("reason")
     rejects = parsed.where(F.col("reason").isNotNull()).select("match_key", "topic", "partition", "offset", "reason")
     return frames, rejects
@@ -108,7 +107,7 @@ def write_decoded(raw: DataFrame, frames_path: str, rejects_path: str, mode: str
     The parse is persisted for the two writes, so the JSON is read once; a lost executor
     recomputes its share from the topic.
     """
-    parsed = parse_frames(distinct_messages(raw)).persist()
+    parsed = distinct_messages(parse_frames(raw)).persist()
     try:
         parsed.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(frames_path)
         parsed.where(F.col("reason").isNotNull()).select(

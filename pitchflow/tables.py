@@ -8,6 +8,8 @@ sees half a merge.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -111,3 +113,22 @@ class KeyedReplaceTable:
         if current is not None:
             incoming = null_safe_join(current, incoming.select(self.key), [self.key], "left_anti").unionByName(incoming)
         return self.manifests.commit(incoming)
+
+    def correct(self, changes: DataFrame, row_key: Sequence[str]) -> bool:
+        """Insert, update and delete single rows; returns whether there was anything to do.
+
+        ``changes`` has the table's columns and ``action``, which is ``insert``, ``update`` or ``delete``
+        for the row that ``row_key`` names. Only the keys with changes are written anew.
+        """
+        from pitchflow.operators.sequence import null_safe_join
+
+        if changes.isEmpty():
+            return False
+        keys, names = changes.select(self.key).distinct(), self.schema.names
+        new = changes.where("action != 'delete'").select(*names)
+        current = self.read()
+        if current is not None:
+            touched = null_safe_join(current, keys, [self.key], "left_semi")
+            new = null_safe_join(touched, changes.select(*row_key), row_key, "left_anti").select(*names).unionByName(new)
+        self.replace(new, keys)
+        return True

@@ -149,8 +149,7 @@ def test_insight_history_matches_model(spark, small, n):
     if n == G.WINDOW_PASSES:
         got = graphs.insight_history(spark, small).collect()
     else:
-        windows = G.history_windows(telemetry.passes_of(spark, small), graphs.TRIGGER_MS, n)
-        got = G.window_insights(windows, ["match_key", "as_of_ms"]).collect()
+        got = G.insights_over_time(telemetry.passes_of(spark, small), graphs.TRIGGER_MS, n, span=7).collect()
     assert {(r.match_key, r.as_of_ms) for r in got} == set(want)
     for r in got:
         n, tri, inf, team = want[(r.match_key, r.as_of_ms)]
@@ -215,3 +214,36 @@ def test_possession_share_matches_model(spark, small):
         want[key] = (home, away, pct, 100 - pct)
     got = {r.match_key: (r.home_frames, r.away_frames, r.home_pct, r.away_pct) for r in telemetry.possession_share(spark, small).collect()}
     assert got == want
+
+
+def test_passes_of_players_without_an_id(spark):
+    """They count as one vertex that the maps leave out, whichever way a graph is solved."""
+    rows = [("a", i, 0, i, f, t, "Home") for i, (f, t) in enumerate([("x", None), (None, "y"), ("y", "x"), ("x", "z")])]
+    rows += [("b", 9, 0, 9, None, None, "Away"), (None, 1, 0, 1, "x", "y", None)]
+    passes = spark.createDataFrame(rows, "match_key string, ts_ms long, partition int, offset long, from_player string, to_player string, team string")
+    want = {"a": {"x": 1, "y": 1, "z": 0}, "b": {}, None: {"x": 0, "y": 0}}
+    final = G.window_insights(G.recent_passes(passes)).collect()
+    history = G.insights_over_time(passes).collect()
+    for got in (final, history):
+        assert {r.match_key: r.triangles for r in got} == want
+        assert all(set(r.influence) == set(r.triangles) for r in got)
+    edges = passes.select("match_key", "from_player", "to_player").distinct()
+    small = {(r.match_key, r.player_id): (r.triangles, round(r.influence, 9)) for r in G.graph_metrics(edges).collect()}
+    assert small["a", None][0] == 1
+    assert small == {(r.match_key, r.player_id): (r.triangles, round(r.influence, 9)) for r in G.graph_metrics(edges, local_limit=0).collect()}
+
+
+def test_last_insight_of_the_archive_history(spark, small):
+    """At its last boundary, a match shows its end-of-match insight."""
+    from pitchflow.plans import archive
+
+    history = {}
+    for r in archive.archive_insight_history(spark, small).collect():
+        history.setdefault(r.match_id, []).append(r)
+    final = archive.archive_window_insight(spark, small).collect()
+    assert {r.match_id for r in final} == set(history)
+    for r in final:
+        last = max(history[r.match_id], key=lambda h: h.as_of_ms)
+        assert (last.triangles, last.possession_team) == (r.triangles, r.possession_team)
+        assert last.influence == pytest.approx(r.influence)
+        assert [h.n_passes for h in sorted(history[r.match_id], key=lambda h: h.as_of_ms)] == sorted(h.n_passes for h in history[r.match_id])
