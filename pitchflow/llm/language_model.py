@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchflow.llm.spelling import PREDICTORS, ROWS, Spelled, Speller, count_halves
-from pitchflow.llm.texts import CHUNK_BYTES, SPACED, HashIndex, Words, chunks, doc_sums, most_frequent, sum_arrays, with_text_results
+from pitchflow.llm.spelling import PREDICTORS, Spelled, Speller, count_halves, log_odds
+from pitchflow.llm.texts import CHUNK_BYTES, SPACED, HashIndex, Words, chunks, doc_sums, most_frequent, summed_blocks, with_text_results
 from pitchflow.session import read_table, shared_dir
 
 #: Words that every task knows; all others are looked up by a join.
@@ -28,6 +28,10 @@ HELD = 1_000_000
 SIDE_BY_SIDE = 3 * CHUNK_BYTES
 #: Words for each task that counts bits, if there are more than the cluster's cores can share.
 COUNTED = 20_000_000
+#: Rows of each predictor's table, as powers of 2. They grow with the training words up to what every task can hold.
+LEAST_ROWS, MOST_ROWS = 12, 20
+#: Bytes of texts whose bits are counted together.
+COUNTED_BYTES = 1_000_000
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -73,18 +77,28 @@ class Lexicon:
 
 def _speller(training: DataFrame, n_words: int) -> Speller:
     """The context-mixing model with the bits of all training texts."""
+    rows = 1 << min(max(n_words.bit_length(), LEAST_ROWS), MOST_ROWS)
 
     def start():
         def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            texts, table = batch.column(0).cast(pa.binary()), total.reshape(PREDICTORS, ROWS, 16)
-            for low, high in chunks(texts):
+            texts, table = batch.column(0).cast(pa.binary()), total.reshape(PREDICTORS, rows, 16)
+            for low, high in chunks(texts, COUNTED_BYTES):
                 count_halves(texts.slice(low, high - low).to_pylist(), table)
 
         return add
 
+    def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [log_odds(np.frombuffer(c, np.int64).reshape(-1, 16)).tobytes() for c in batch.column("counts").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(found, pa.binary())], names=["block", "odds"])
+
     # Each task hands over a whole table, so few tasks have many texts each.
     tasks = max(training.sparkSession.sparkContext.defaultParallelism, n_words // COUNTED)
-    return Speller(sum_arrays(training.coalesce(tasks), PREDICTORS * ROWS * 16, start).reshape(PREDICTORS, ROWS, 16))
+    blocks = summed_blocks(training, PREDICTORS * rows * 16, start, tasks, np.uint32).mapInArrow(odds, "block int, odds binary").toArrow()
+    out = np.zeros(PREDICTORS * rows * 16, np.int8)
+    for block, own in zip(blocks.column("block").to_pylist(), blocks.column("odds").to_pylist(), strict=True):
+        out[block * len(own) : (block + 1) * len(own)] = np.frombuffer(own, np.int8)
+    return Speller(out.reshape(PREDICTORS, rows, 16))
 
 
 def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:

@@ -14,14 +14,14 @@ import numpy as np
 from pitchflow.llm.texts import SPACED, Words
 
 #: Context lengths in bytes; the word so far, and this with the word before, come after these.
-ORDERS = (1, 2, 3, 4, 6)
+ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 2
-#: Rows of each predictor's table. A row has counts of the 16 values of half a byte.
-ROWS = 1 << 17
 #: Predictors whose contexts the gate asks for.
-GATES = (2, 4, 6)
+GATES = (1, 2, 3)
 #: Weights of a new text, and how fast they adapt.
-START, RATE = 0.2, 0.02
+START, RATE = 0.3, 0.02
+#: Log odds are kept in steps of one over this.
+STEPS = 16
 #: The byte after a text's last word. It isn't in the words, as it is white space.
 END = 10
 
@@ -29,6 +29,8 @@ _STEP, _SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.multiply.accumulate(np.full(64, _STEP))
 #: Bytes of each text that are looked up at once.
 _SPAN = 32
+#: Bytes whose contexts are counted at once.
+_COUNTED = 1 << 18
 
 
 class Spelled:
@@ -66,8 +68,8 @@ def _short(h: np.ndarray) -> np.ndarray:
     return ((h * _SPREAD) >> np.uint64(32)).astype(np.uint32)
 
 
-def _cells(last: list[np.ndarray], word: np.ndarray, pair: np.ndarray, now: np.ndarray) -> np.ndarray:
-    """The first cells of both rows that each predictor has for each byte ``now``.
+def _cells(last: list[np.ndarray], word: np.ndarray, pair: np.ndarray, now: np.ndarray, rows: int) -> np.ndarray:
+    """The first cells of both rows, out of ``rows``, that each predictor has for each byte ``now``.
 
     ``last`` has the bytes before it, the nearest first, as numbers from 1; 0 is before the text.
     """
@@ -77,50 +79,58 @@ def _cells(last: list[np.ndarray], word: np.ndarray, pair: np.ndarray, now: np.n
     for n, byte in enumerate(last, 1):
         h = (h + byte) * np.uint32(0x2C9277B5)
         if n in ORDERS:
-            _rows(h, high, out[k])
+            _rows(h, high, rows, out[k])
             k += 1
     for h in (word, pair):
-        _rows(h, high, out[k])
+        _rows(h, high, rows, out[k])
         k += 1
     return out
 
 
-def _rows(h: np.ndarray, high: np.ndarray, out: np.ndarray) -> None:
+def _rows(h: np.ndarray, high: np.ndarray, rows: int, out: np.ndarray) -> None:
     for half, x in enumerate((h, h ^ high)):
         x = (x ^ (x >> np.uint32(15))) * np.uint32(0x9E3779B1)
-        out[half] = (x >> np.uint32(15)) << np.uint32(4)
+        out[half] = (x >> np.uint32(33 - rows.bit_length())) << np.uint32(4)
 
 
 def count_halves(texts: list[bytes | None], counts: np.ndarray) -> None:
-    """Add the half bytes of all texts to ``counts``, which has predictors x rows x 16 numbers."""
+    """Add the half bytes of all texts to ``counts``: predictors x rows x the 16 values of half a byte.
+
+    The number of rows is a power of 2.
+    """
     spelled = Spelled(Words(texts, SPACED))
-    b = spelled.bytes
-    place = np.arange(len(b)) - np.repeat(spelled.first[:-1], np.diff(spelled.first))
-    last = []
-    for k in range(1, ORDERS[-1] + 1):
-        before = np.zeros(len(b), np.uint32)
-        before[k:] = b[:-k] + np.uint32(1)
-        before[place < k] = 0
-        last.append(before)
-    cells = _cells(last, spelled.word, spelled.pair, b)
-    for k in range(PREDICTORS):
-        for half, value in enumerate((b >> 4, b & 15)):
-            counts[k] += np.bincount(cells[k, half] + value, minlength=16 * ROWS).reshape(ROWS, 16)
+    begins = np.repeat(spelled.first[:-1], np.diff(spelled.first))
+    flat = counts.reshape(PREDICTORS, -1)
+    for low in range(0, len(spelled.bytes), _COUNTED):
+        at = np.arange(low, min(low + _COUNTED, len(spelled.bytes)))
+        b, own = spelled.bytes[at], begins[at]
+        last = [np.where(at - k >= own, spelled.bytes[np.maximum(at - k, 0)] + np.uint32(1), np.uint32(0)) for k in range(1, ORDERS[-1] + 1)]
+        cells = _cells(last, spelled.word[at], spelled.pair[at], b, counts.shape[1])
+        for k in range(PREDICTORS):
+            for half, value in enumerate((b >> 4, b & 15)):
+                np.add.at(flat[k], cells[k, half].astype(np.int64) + value, counts.dtype.type(1))
+
+
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """Turn rows of 16 counts into log odds of each bit, in 8-bit steps.
+
+    Cell 1 of a row has the first bit, 2 and 3 the second after each value of the first, and so on.
+    """
+    odds, n = np.zeros(counts.shape, np.int8), counts.astype(np.float32)
+    for bits in (3, 2, 1, 0):
+        pairs = n.reshape(-1, 1 << bits, 2)
+        found = np.log((pairs[:, :, 1] + np.float32(0.3)) / (pairs[:, :, 0] + np.float32(0.3)))
+        odds[:, 1 << bits : 2 << bits] = np.clip(np.rint(found * STEPS), -127, 127)
+        n = pairs.sum(axis=2)
+    return odds
 
 
 class Speller:
-    """Gives log10 probabilities of texts from counts of half bytes."""
+    """Gives log10 probabilities of texts."""
 
-    def __init__(self, counts: np.ndarray):
-        """Turn counts into log odds of each bit; cell 1 of a row has the first bit, 2 and 3 the second, and so on."""
-        self.odds = np.zeros((PREDICTORS, ROWS, 16), np.float32)
-        for k in range(PREDICTORS):
-            n = counts[k].astype(np.float32)
-            for bits in (3, 2, 1, 0):
-                pairs = n.reshape(ROWS, 1 << bits, 2)
-                self.odds[k, :, 1 << bits : 2 << bits] = np.log((pairs[:, :, 1] + 0.3) / (pairs[:, :, 0] + 0.3))
-                n = pairs.sum(axis=2)
-        self.odds = self.odds.reshape(PREDICTORS, -1)
+    def __init__(self, odds: np.ndarray):
+        """``odds`` has the rows of :func:`log_odds` for each predictor."""
+        self.rows, self.odds = odds.shape[1], odds.reshape(PREDICTORS, -1)
 
     def log10(self, parts: list[Spelled]) -> np.ndarray:
         """The log10 probability of each text of all parts.
@@ -139,10 +149,10 @@ class Speller:
             n = int(np.searchsorted(-sizes, -at))  # texts that go on
             span = min(max(_SPAN, 20_000 // n), int(sizes[0]) - at)
             places = at + np.arange(-ORDERS[-1], span)[:, None]
-            spots = np.minimum(first[:n] + places, len(b) - 1)
+            spots = np.clip(first[:n] + places, 0, len(b) - 1)
             near = np.where(places >= 0, b[spots] + np.uint32(1), np.uint32(0))
             spots, now = spots[ORDERS[-1] :], b[spots[ORDERS[-1] :]]
-            cells = _cells([near[ORDERS[-1] - k : len(near) - k] for k in range(1, ORDERS[-1] + 1)], word[spots], pair[spots], now)
+            cells = _cells([near[ORDERS[-1] - k : len(near) - k] for k in range(1, ORDERS[-1] + 1)], word[spots], pair[spots], now, self.rows)
             x = np.empty((span, PREDICTORS, 8, n), np.float32)
             sign = np.empty((span, 8, n), np.float32)
             for bit in range(8):
@@ -151,6 +161,7 @@ class Speller:
                 sign[:, bit] = ((value >> (3 - bit % 4)) & 1) * np.float32(2) - 1
                 for k in range(PREDICTORS):
                     x[:, k, bit] = self.odds[k].take(cells[k, bit // 4] + node)
+            x *= np.float32(1 / STEPS)
             gate = sum((x[:, k] != 0).astype(np.int32) for k in GATES)
             gate = gate * np.int32(8 * len(sizes)) + (np.arange(8, dtype=np.int32)[:, None] * np.int32(len(sizes)) + np.arange(n, dtype=np.int32))
             losses = np.zeros((span, n), np.float32)

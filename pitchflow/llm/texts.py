@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,38 +196,65 @@ def most_frequent(counts: DataFrame, n_col: str, at_most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else size >= least)
 
 
-_BLOCK = 1 << 14
+_BLOCK = 1 << 16
+#: Arrays that are summed in one task; more are summed in several rounds.
+MERGED = 64
 
 
-def sum_arrays(df: DataFrame, size: int, start: Callable[[], Callable[[pa.RecordBatch, np.ndarray], None]]) -> np.ndarray:
-    """Let each task add its rows to an array of ``size`` numbers, and sum these arrays.
+def summed_blocks(
+    df: DataFrame, size: int, start: Callable[[], Callable[[pa.RecordBatch, np.ndarray], None]], tasks: int | None = None, of: type = np.int64
+) -> DataFrame:
+    """Let each task add its rows to an array of ``size`` counts, and sum these arrays.
 
-    Only cells that aren't zero are sent, and blocks of cells are summed apart from each other;
-    the driver gets ``size`` numbers at most.
+    Returns ``block`` and its ``counts``, 64-bit integers as bytes, for each run of 65,536 cells that
+    aren't all zero. Only such cells are sent. With ``tasks`` there are at most so many arrays, and
+    their numbers have the type ``of``.
     """
 
-    def rows(block: list[int], cells: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), pa.array(cells, pa.binary()), pa.array(counts, pa.binary())], names=["block", "cells", "counts"])
+    def rows(block: list[int], part: int, cells: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+        columns = [pa.array(block, pa.int32()), pa.array([part] * len(block), pa.int32()), pa.array(cells, pa.binary()), pa.array(counts, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "part", "cells", "counts"])
+
+    def packed(block: int, part: int, counts: np.ndarray) -> pa.RecordBatch:
+        cells = np.flatnonzero(counts)
+        counts = counts[cells]
+        small = counts.max() < 256  # told from others by the number of bytes
+        return rows([block], part, [cells.astype(np.uint16).tobytes()], [counts.astype(np.uint8 if small else np.int64).tobytes()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, add = np.zeros(size, np.int64), start()
+        total, add = np.zeros(size, of), start()
         for batch in batches:
             add(batch, total)
-        cells = np.flatnonzero(total)
-        cuts = np.searchsorted(cells, np.arange(0, size + _BLOCK, _BLOCK))
-        for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            if low < high:
-                own = cells[low:high]
-                yield rows([k], [(own - k * _BLOCK).astype(np.int32).tobytes()], [total[own].tobytes()])
+        part = TaskContext.get().partitionId()
+        for block, low in enumerate(range(0, size, _BLOCK)):
+            own = total[low : low + _BLOCK]
+            if own.any():
+                yield packed(block, part, own)
 
-    def merge(table: pa.Table) -> pa.Table:
+    def summed(table: pa.Table) -> np.ndarray:
         total = np.zeros(_BLOCK, np.int64)
         for cells, counts in zip(table.column("cells").to_pylist(), table.column("counts").to_pylist(), strict=True):
-            total[np.frombuffer(cells, np.int32)] += np.frombuffer(counts, np.int64)
-        own = np.flatnonzero(total).astype(np.int32)
-        return pa.Table.from_batches([rows([table.column("block")[0].as_py()], [own.tobytes()], [total[own].tobytes()])])
+            cells = np.frombuffer(cells, np.uint16)
+            total[cells] += np.frombuffer(counts, np.uint8 if len(counts) == len(cells) else np.int64)
+        return total
+
+    def merge(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([packed(table.column("block")[0].as_py(), table.column("part")[0].as_py() // MERGED, summed(table))])
+
+    def finish(table: pa.Table) -> pa.Table:
+        return pa.table({"block": table.column("block").slice(0, 1), "counts": pa.array([summed(table).tobytes()], pa.binary())})
+
+    schema = "block int, part int, cells binary, counts binary"
+    sent = (df if tasks is None else df.coalesce(tasks)).mapInArrow(run, schema)
+    while tasks is not None and tasks > MERGED:
+        sent, tasks = sent.groupBy("block", F.floor(F.col("part") / MERGED)).applyInArrow(merge, schema), -(-tasks // MERGED)
+    return sent.groupBy("block").applyInArrow(finish, "block int, counts binary")
 
-    schema, out = "block int, cells binary, counts binary", np.zeros(size, np.int64)
-    for row in df.mapInArrow(run, schema).groupBy("block").applyInArrow(merge, schema).collect():
-        out[np.frombuffer(row["cells"], np.int32) + row["block"] * _BLOCK] = np.frombuffer(row["counts"], np.int64)
+
+def sum_arrays(df: DataFrame, size: int, start: Callable[[], Callable[[pa.RecordBatch, np.ndarray], None]]) -> np.ndarray:
+    """The sum of :func:`summed_blocks` on the driver, which gets ``size`` numbers at most."""
+    out = np.zeros(size, np.int64)
+    for row in summed_blocks(df, size, start).collect():
+        low = row["block"] * _BLOCK
+        out[low : low + _BLOCK] = np.frombuffer(row["counts"], np.int64)[: size - low]
     return out

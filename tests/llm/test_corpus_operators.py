@@ -194,23 +194,33 @@ def test_language_model_reads_across_words(spark):
     assert r[22].bits_per_byte < 0.9 * r[21].bits_per_byte
 
 
+def test_a_null_text_alone_in_its_task(spark):
+    """A task may get only a few bytes, or none, to learn from and to score."""
+    made = spark.createDataFrame([(0, None), (1, ""), (2, "a b"), (3, "a b")], "doc_id long, text string")
+    r = {r.doc_id: r for r in language_model.score_texts(made.repartitionByRange(4, "doc_id"), F.col("doc_id") != 3).collect()}
+    assert [r[i].n_tokens for i in range(4)] == [1, 1, 3, 3] and r[0].score == r[1].score > r[2].score == r[3].score
+    # Five training tokens of three kinds, three of them ends.
+    assert r[2].base_score == pytest.approx(sum(np.log10((n + 0.5) / (5 + 0.5 * 4)) for n in (1, 1, 3)))
+
+
 def test_text_probabilities_follow_the_definition():
     """Each bit mixed by itself, one text after another, gives what reading side by side gives."""
     texts = [b"One two  two", None, b" a b ", "\u00e9t\u00e9 one two".encode(), b"two one " * 30]
-    counts = np.zeros((spelling.PREDICTORS, spelling.ROWS, 16), np.int64)
+    rows = 1 << 14
+    counts = np.zeros((spelling.PREDICTORS, rows, 16), np.int64)
     spelling.count_halves(texts, counts)
-    speller, want = spelling.Speller(counts), []
+    speller, want = spelling.Speller(np.stack([spelling.log_odds(c) for c in counts])), []
     for text in texts:
         s = spelling.Spelled(Words([text], SPACED))
         assert s.bytes.tobytes() == " ".join(_words((text or b"").decode())).encode() + b"\n"
         weights, total = {}, 0.0
         for i, byte in enumerate(s.bytes.tolist()):
             last = [np.array([s.bytes[i - k] + 1 if i >= k else 0], np.uint32) for k in range(1, spelling.ORDERS[-1] + 1)]
-            cells = spelling._cells(last, s.word[i : i + 1], s.pair[i : i + 1], s.bytes[i : i + 1])
+            cells = spelling._cells(last, s.word[i : i + 1], s.pair[i : i + 1], s.bytes[i : i + 1], rows)
             for place in range(8):
                 half = byte >> 4 if place < 4 else byte & 15
                 node, bit = (16 | half) >> (4 - place % 4), half >> (3 - place % 4) & 1
-                x = np.array([speller.odds[k][cells[k, place // 4, 0] + node] for k in range(spelling.PREDICTORS)], float)
+                x = np.array([speller.odds[k][cells[k, place // 4, 0] + node] for k in range(spelling.PREDICTORS)], float) / spelling.STEPS
                 w = weights.setdefault((place, sum(x[k] != 0 for k in spelling.GATES)), np.full(len(x), spelling.START))
                 p = 1 / (1 + np.exp(-np.clip(w @ x, -10, 10)))
                 total += np.log10(p if bit else 1 - p)
