@@ -1,7 +1,10 @@
 """From raw documents to training tokens.
 
 Each stage gets the documents that the stage before it kept, in the columns of ``documents``, and
-is written as Parquet before the next one reads it.
+is written as Parquet before the next one reads it. Further columns pass through all but the last
+stage. Documents with a null, empty or blank text are kept, as nothing speaks against them, and have
+no tokens or those of their white space; rows without an id are documents like any other. Of rows
+that repeat both id and text one stays.
 """
 
 from __future__ import annotations

@@ -447,9 +447,11 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
     rows = _with_roots(keyed.select(id_col, "_text_key", text_col), text_col)
-    order = F.struct(F.col(id_col).isNull().alias("a"), F.col(id_col).alias("b"), F.col("_text_key").alias("c"))
-    kept = rows.where("root is not null").groupBy("root").agg(F.min(order).alias("k")).select("k.b", "k.c").unionAll(rows.where("root is null").select(F.col(id_col).alias("b"), F.col("_text_key").alias("c")))
-    return keyed.join(kept, F.col(id_col).eqNullSafe(F.col("b")) & (F.col("_text_key") == F.col("c")), "left_semi").dropDuplicates([id_col, "_text_key"]).drop("_text_key")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col("_text_key").alias("key"))
+    first = rows.where("root is not null").groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.id").alias("_kept_id"), F.col("first.key").alias("_kept_key"))
+    kept = first.unionAll(rows.where("root is null").select(id_col, "_text_key"))
+    same = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_text_key") == F.col("_kept_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_key"]).drop("_text_key")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
