@@ -29,9 +29,9 @@ SIDE_BY_SIDE = 3 * CHUNK_BYTES
 #: Words for each task that counts bits, if there are more than the cluster's cores can share.
 COUNTED = 20_000_000
 #: Rows of each predictor's table, as powers of 2. They grow with the training words up to what every task can hold.
-LEAST_ROWS, MOST_ROWS = 12, 20
-#: Bytes of texts whose bits are counted together.
-COUNTED_BYTES = 1_000_000
+LEAST_ROWS, MOST_ROWS = 12, 19
+#: Bytes of texts that are counted together; a task needs about a hundred times this memory.
+COUNTED_BYTES = 500_000
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -46,7 +46,7 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
         for batch in batches:
             texts = batch.column(0).cast(pa.binary())
-            for low, high in chunks(texts):
+            for low, high in chunks(texts, COUNTED_BYTES):
                 held.append(np.unique(Words(texts.slice(low, high - low).to_pylist(), SPACED).hashes, return_counts=True))
                 if sum(len(h) for h, _ in held) > HELD:
                     held = [merged()]
