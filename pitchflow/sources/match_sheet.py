@@ -37,8 +37,9 @@ def merge_revisions(spark: SparkSession, table_path: str, batch: DataFrame) -> D
     nothing. Each merge writes a new version of the table; readers see whole versions only.
     """
     table = VersionedTable(spark, table_path)
-    current = table.read()
+    version = (table.versions() or [-1])[-1]
+    current = table.read(version)
     incoming = batch.select(*SHEET_COLUMNS)
     merged = latest_revision(incoming if current is None else current.select(*SHEET_COLUMNS).unionByName(incoming))
-    table.commit(merged)
+    table.commit(merged, version)
     return table.read()

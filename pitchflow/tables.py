@@ -1,23 +1,26 @@
 """Long-lived Parquet tables updated by whole versions.
 
-A merge reads the current version and writes the next one beside it, then publishes it by
-writing a small marker file; readers take the newest published version. Nothing is
-overwritten in place, so a failed job leaves the previous version intact and a reader never
-sees half a merge.
+A merge reads the current version, writes the next one into a folder of its own, and publishes it by
+creating a small file that names the folder. Nothing is overwritten, so a failed job leaves the
+previous version intact and a reader never sees half a merge. Of two merges that started from the
+same version, the second to finish fails, as it would undo the first.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-_MARKER = "_PUBLISHED"
+
+class ChangedMeanwhileError(Exception):
+    """Another merge was published since this one read the table; it can be run again."""
 
 
 class VersionedTable:
-    """A table stored as ``<path>/v=<n>/`` folders, the highest published one being current."""
+    """A table whose files ``<path>/v-<n>`` name the folder of each version; the highest is current."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: list[str] | None = None):
         self.spark = spark
@@ -35,28 +38,42 @@ class VersionedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
             return []
-        found = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/{_MARKER}")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.getLen() or status.isDirectory()]
+        return sorted(int(name[2:]) for name in names if name.startswith("v-"))
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table as of ``version``, by default the current one; None before the first."""
+        if version is None:
+            version = (self.versions() or [-1])[-1]
+        if version < 0:
+            return None
+        fs, jvm = self._fs()
+        named = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v-{version}"))
+        try:
+            folder = named.readUTF()
+        finally:
+            named.close()
+        return self.spark.read.parquet(f"{self.path}/{folder}")
 
-    def read(self) -> DataFrame | None:
-        vs = self.versions()
-        return self.spark.read.parquet(f"{self.path}/v={vs[-1]}") if vs else None
-
-    def commit(self, df: DataFrame) -> int:
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 0
-        target = f"{self.path}/v={nxt}"
-        w = df.write.mode("overwrite")
+    def commit(self, df: DataFrame, after: int | None = None) -> int:
+        """Publish ``df``, which was made from version ``after``, as the next one.
+
+        ``after`` is by default the version that is current now, and -1 before the first.
+        """
+        version = ((self.versions() or [-1])[-1] if after is None else after) + 1
+        folder = f"data-{uuid.uuid4().hex}"
+        w = df.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(target)
+        w.parquet(f"{self.path}/{folder}")
         fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{_MARKER}"), True).close()
-        return nxt
+        name = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v-{version}")
+        if fs.exists(name):
+            raise ChangedMeanwhileError(f"version {version} of {self.path} exists already")
+        file = fs.create(name, False)  # fails too if the file has come up just now
+        file.writeUTF(folder)
+        file.close()
+        return version
 
 
 class KeyedReplaceTable:
@@ -95,24 +112,24 @@ class KeyedReplaceTable:
         cond = (data["commit"] == m["_m_commit"]) & data[self.key].eqNullSafe(m["_m_key"])
         return data.join(m, cond, "left_semi").drop("commit")
 
-    def replace(self, df: DataFrame, keys: DataFrame | None = None) -> int:
+    def replace(self, df: DataFrame, keys: DataFrame | None = None, after: int | None = None) -> int:
         """Replace the rows of all ``keys`` by those in ``df``; returns the manifest version.
 
         ``keys`` are by default those that ``df`` has. A key without rows in ``df`` loses its rows.
+        ``after`` is the version that ``df`` was made from, if it was.
         """
-        import uuid
-
         from pyspark.sql import functions as F
 
         from pitchflow.operators.sequence import null_safe_join
 
         commit = uuid.uuid4().hex
         df.select(self.schema.names).write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.path}/data/commit={commit}")
+        version = (self.manifests.versions() or [-1])[-1] if after is None else after
         incoming = (df if keys is None else keys).select(F.col(self.key).cast(self.schema[self.key].dataType).alias(self.key)).distinct().withColumn("commit", F.lit(commit))
-        current = self.manifests.read()
+        current = self.manifests.read(version)
         if current is not None:
             incoming = null_safe_join(current, incoming.select(self.key), [self.key], "left_anti").unionByName(incoming)
-        return self.manifests.commit(incoming)
+        return self.manifests.commit(incoming, version)
 
     def correct(self, changes: DataFrame, row_key: Sequence[str]) -> bool:
         """Insert, update and delete single rows; returns whether there was anything to do.
@@ -126,9 +143,10 @@ class KeyedReplaceTable:
             return False
         keys, names = changes.select(self.key).distinct(), self.schema.names
         new = changes.where("action != 'delete'").select(*names)
+        version = (self.manifests.versions() or [-1])[-1]
         current = self.read()
         if current is not None:
             touched = null_safe_join(current, keys, [self.key], "left_semi")
             new = null_safe_join(touched, changes.select(*row_key), row_key, "left_anti").select(*names).unionByName(new)
-        self.replace(new, keys)
+        self.replace(new, keys, version)
         return True

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pitchflow.plans import tracking
+from pitchflow.session import scratch_path
 from pitchflow.streaming.sources import distinct_positions, read_topic_files
+from pitchflow.tables import ChangedMeanwhileError, VersionedTable
 
 FRAME = "match_id long, frame_id long, ts_ms long, ball struct<x:double,y:double,z:double>, ball_imputed boolean, players array<struct<id:string,team:string,x:double,y:double,vel:double>>"
 
@@ -44,3 +48,13 @@ def test_a_lagging_partition_loses_no_message(spark, tmp_path):
     query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(out)
     query.awaitTermination()
     assert spark.read.parquet(out).count() == 20
+
+
+def test_the_second_of_two_merges_at_once_fails(spark):
+    """It would undo the first, so it has to be run again."""
+    table = VersionedTable(spark, scratch_path(spark, "versions"))
+    assert table.read() is None and table.commit(spark.range(1)) == 0
+    assert table.commit(spark.range(2), after=0) == 1
+    with pytest.raises(ChangedMeanwhileError):
+        table.commit(spark.range(3), after=0)
+    assert table.read().count() == 2 and table.read(0).count() == 1
