@@ -31,7 +31,7 @@ COUNTED = 20_000_000
 #: Rows of each predictor's table, as powers of 2. They grow with the training words up to what every task can hold.
 LEAST_ROWS, MOST_ROWS = 12, 19
 #: Bytes of texts that are counted together; a task needs about a hundred times this memory.
-COUNTED_BYTES = 500_000
+COUNTED_BYTES = 250_000
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
