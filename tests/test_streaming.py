@@ -47,6 +47,16 @@ def test_stream_speed_matches_model(spark, small, good):
         assert got[k] == pytest.approx(v, abs=1e-9), k
 
 
+def test_a_long_recording_has_large_micro_batches(spark, small, good, monkeypatch):
+    """Micro-batches take several files each, so their number does not rise with that of the files."""
+    monkeypatch.setattr(live, "FILE_MESSAGES", 10)
+    files = -(-read_table(spark, small, "telemetry").count() // 10)
+    out = live._run(spark, "long", "telemetry", lambda *a, **k: P.start_possession(*a, insights=False, **k), small)
+    got = spark.read.parquet(f"{out}/passes")
+    assert files > 16 and len([n for n in os.listdir(f"{out}/late".removeprefix("file:")) if n.startswith(BATCH)]) <= 6
+    assert _passes(r.asDict() for r in got.drop(BATCH).collect()) == _passes(brute.live_passes(good))
+
+
 def _run_possession(spark, folder, out, ckpt):
     q = P.start_possession(read_topic_files(spark, folder, 1), out, ckpt, available_now=True, insights=False)
     q.awaitTermination()
