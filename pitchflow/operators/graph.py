@@ -273,7 +273,8 @@ def window_insights(window: DataFrame, keys: Sequence[str] = ("match_key",), ord
         F.max_by("team", o).alias("possession_team"), F.count(F.lit(1)).alias("n_passes")
     )
     n_edges = edges.groupBy(*ks).agg(F.count(F.lit(1)).alias("n_edges"))
-    return null_safe_join(null_safe_join(maps, summary, ks), n_edges, ks)
+    # Merged, as the live engine does this for each micro-batch, and broadcasts go through the driver.
+    return null_safe_join(null_safe_join(maps, summary.hint("merge"), ks), n_edges.hint("merge"), ks)
 
 
 def _slide(n: int, keys: Sequence[str], time: str, trigger_ms: int):

@@ -20,12 +20,10 @@ from pyspark.sql import types as T
 from pitchflow.operators.sequence import null_safe_join
 from pitchflow.schemas import HEADERS, TOPIC_RECORD
 from pitchflow.streaming.replay import replay_topic
-from pitchflow.streaming.sources import read_kafka_topic
+from pitchflow.streaming.sources import BATCH_FILES, FILE_MESSAGES, read_kafka_topic
 
 #: The header that holds a message's id.
 MESSAGE_ID = "message_id"
-#: Messages in one file of a folder, at most about; a stream takes one file at a time.
-FILE_MESSAGES = 50_000
 
 RECORD = T.StructType([*TOPIC_RECORD.fields, HEADERS])
 
@@ -85,7 +83,8 @@ class FolderTopic:
         # Offsets leave room for all keys of a partition at each seq, so only the keys are numbered.
         by_key = Window.partitionBy("partition").orderBy("key")
         places = messages.select("key").distinct().withColumn("partition", part).withColumn("place", F.row_number().over(by_key))
-        placed = null_safe_join(messages.select("key", "value", "seq"), places, ["key"])
+        # A stream publishes often, and each broadcast would go through the driver.
+        placed = null_safe_join(messages.select("key", "value", "seq"), places.hint("merge"), ["key"])
         offset = F.shiftleft(F.col("seq").cast("long"), 32) + F.col("place")
         records = placed.select(
             *_record_fields(),
@@ -103,8 +102,9 @@ class FolderTopic:
         fs.rename(path(f"{self.path}/_{name}"), path(f"{self.path}/{name}"))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """A stream that takes one file at a time."""
-        return spark.readStream.schema(RECORD).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(self.path)
+        """A stream that takes a bounded number of files at a time."""
+        files = spark.readStream.schema(RECORD).option("recursiveFileLookup", True).option("maxFilesPerTrigger", BATCH_FILES)
+        return files.parquet(self.path)
 
     def records(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""

@@ -16,6 +16,7 @@ from pitchflow.session import scratch_path
 from pitchflow.sources import tracking_csv as tc
 from pitchflow.sources.insights import latest_published
 from pitchflow.sources.tracking_files import read_tracking_files
+from pitchflow.streaming import pipeline as P
 from pitchflow.streaming import run
 from pitchflow.streaming.topics import FolderTopic, delivered_once
 
@@ -109,6 +110,18 @@ def test_engine_stops_and_resumes(spark, messages):
     assert _insights(latest_published(insights.records(spark))) == _expected(messages)
 
 
+def test_a_long_topic_has_large_micro_batches(spark, messages, monkeypatch):
+    """All of a topic's files fit one micro-batch here, so each match's insight is published once."""
+    monkeypatch.setattr("pitchflow.streaming.topics.FILE_MESSAGES", 100)
+    folder = scratch_path(spark, "long-topic")
+    telemetry, insights = FolderTopic("frames", f"{folder}/frames"), FolderTopic("insights", f"{folder}/insights")
+    telemetry.publish(messages)
+    assert len(telemetry.records(spark).inputFiles()) > 4
+    P.start_insights(telemetry.stream(spark), insights, f"{folder}/engine", available_now=True).awaitTermination()
+    assert insights.records(spark).count() == len(_expected(messages))
+    assert _insights(latest_published(insights.records(spark))) == _expected(messages)
+
+
 def test_a_batch_that_is_sent_again_is_read_once(spark):
     topic = FolderTopic("sent", scratch_path(spark, "topic"))
     rows = [("a", "1", 0), ("b", "1", 0), (None, "1", 0), ("a", "1", 1)]
