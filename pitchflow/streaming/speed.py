@@ -1,104 +1,64 @@
 """Live player speeds from positions, remembering each player's last sample per match.
 
-Frames are exploded into player samples by Spark before the state step. Per match, the state
-holds the last kept frame (for the late-frame rule) and each player's last position and time;
-speed is the planar distance from that sample over the elapsed data time.
+A micro-batch is worked out player by player, so that a match with very many frames in it is shared
+by many tasks. What one micro-batch hands on to the next is a table of each player's last sample;
+the latest frame among a match's samples is its last kept frame, which the late-frame rule needs.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitchflow.streaming.possession import kept_mask
+from pitchflow.functions.columns import cap_speed, distance
+from pitchflow.operators.motion import SLICE_MS
+from pitchflow.operators.sequence import with_running_max_before
+from pitchflow.schemas import ARRIVAL_ORDER, FRAME_ORDER
 
 SPEED_CAP = 12.0
-# Group label for samples without a player id; ids never contain a NUL character.
-_NO_ID = "\0"
 
-SPEED_OUTPUT = (
-    "match_key string, partition int, offset bigint, slot int, player_id string, ts_ms bigint, "
-    "x double, y double, speed double"
-)
-SPEED_STATE = "last_ts bigint, last_p int, last_o bigint, players string"
+SAMPLE = "match_key string, partition int, offset bigint, slot int, player_id string, ts_ms bigint, x double, y double"
+_SAMPLE_COLS = [f.split()[0] for f in SAMPLE.split(", ")]
+
 
+def kept_frames(frames: DataFrame, seen: DataFrame) -> DataFrame:
+    """The frames that a live reader keeps, given the players' last samples of the micro-batches before.
 
-def speed_input(frames: DataFrame) -> DataFrame:
-    """One row per player sample of each decoded frame, with the frame's order keys."""
-    ids = ["match_key", "partition", "offset", "arrived", "ts_ms"]
-    return frames.select(*ids, F.posexplode("players").alias("slot", "p")).select(
-        *ids, F.col("slot").cast("int"), F.col("p.id").alias("player_id"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    A message that is read again is late, so each is kept once.
+    """
+    key = F.struct(*FRAME_ORDER)
+    last = seen.groupBy("match_key").agg(F.max(key).alias("f")).select("match_key", "f.*")
+    # Without a time of arrival and players, the last kept frames come first and give no samples.
+    rows = frames.select("match_key", *ARRIVAL_ORDER, "ts_ms", "players").unionByName(last, allowMissingColumns=True)
+    # Merge joins: nothing is sent through the driver with each micro-batch.
+    ordered = with_running_max_before(
+        rows.hint("merge"), ["match_key"], ARRIVAL_ORDER, key, F.floor(F.unix_millis("arrived") / SLICE_MS), "_last_kept"
     )
+    return ordered.where(F.col("_last_kept").isNull() | (key > F.col("_last_kept"))).drop("_last_kept")
 
 
-def _speed_step(cap: float):
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(["partition", "offset", "slot"], ignore_index=True)
-        if state.exists:
-            last_ts, last_p, last_o, players_json = state.get
-            last = (last_ts, last_p, last_o)
-            seen = {(None if e[0] is None else e[0]): (e[1], e[2], e[3]) for e in json.loads(players_json)}
-        else:
-            last, seen = None, {}
-        frames = pdf[["arrived", "partition", "offset", "ts_ms"]].drop_duplicates(["partition", "offset"])
-        frames = frames.sort_values(["arrived", "partition", "offset"], kind="mergesort", ignore_index=True)
-        kept, _, last = kept_mask(
-            frames["ts_ms"].to_numpy(np.int64), frames["partition"].to_numpy(np.int64), frames["offset"].to_numpy(np.int64), last
-        )
-        keep = frames.loc[kept, ["partition", "offset"]].assign(_order=np.arange(int(kept.sum())))
-        s = pdf.merge(keep, on=["partition", "offset"], how="inner").sort_values(["_order", "slot"], kind="mergesort")
-        s = s.reset_index(drop=True)
-        pid = s["player_id"].astype(object).where(s["player_id"].notna(), None)
-        # The player's last sample in an earlier frame: within the batch, else from state.
-        grp = pid.map(lambda v: _NO_ID if v is None else v)
-        last_of_frame = s.groupby([grp, s["_order"]], sort=False).tail(1)
-        before = last_of_frame[["x", "y", "ts_ms"]].groupby(grp[last_of_frame.index], sort=False).shift(1)
-        before.index = pd.MultiIndex.from_arrays([grp[last_of_frame.index], last_of_frame["_order"]])
-        before = before.reindex(pd.MultiIndex.from_arrays([grp, s["_order"]])).reset_index(drop=True)
-        prev_x, prev_y, prev_t = before["x"], before["y"], before["ts_ms"]
-        first = prev_t.isna()
-        for i in np.flatnonzero(first.to_numpy()):
-            hit = seen.get(pid.iat[i])
-            if hit is not None:
-                prev_x.iat[i], prev_y.iat[i], prev_t.iat[i] = hit
-        has = prev_t.notna().to_numpy()
-        x, y = s["x"].to_numpy(float), s["y"].to_numpy(float)
-        px, py = prev_x.to_numpy(float), prev_y.to_numpy(float)
-        dt = s["ts_ms"].to_numpy(np.int64) - np.nan_to_num(prev_t.to_numpy(float)).astype(np.int64)
-        dx, dy = x - px, y - py
-        dist = np.sqrt(dx * dx + dy * dy)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            raw = np.where(has & (dt > 0), dist / (dt / 1000.0), 0.0)
-        speed = np.floor(np.minimum(raw, cap) * 100 + 0.5) / 100
-        tails = s.assign(pid=pid).groupby(grp, sort=False).tail(1)
-        for t in tails.itertuples(index=False):
-            seen[t.pid] = (float(t.x), float(t.y), int(t.ts_ms))
-        state.update((last[0], last[1], last[2], json.dumps([[k, *v] for k, v in seen.items()])))
-        yield pd.DataFrame(
-            {
-                "match_key": key[0],
-                "partition": s["partition"].astype("int32"),
-                "offset": s["offset"].astype("int64"),
-                "slot": s["slot"].astype("int32"),
-                "player_id": pid,
-                "ts_ms": s["ts_ms"].astype("int64"),
-                "x": x,
-                "y": y,
-                "speed": speed,
-            }
-        )
+def player_speeds(frames: DataFrame, seen: DataFrame, cap: float = SPEED_CAP) -> DataFrame:
+    """Speed of every player sample of the kept ones of ``frames``.
 
-    return step
+    It is the planar distance from the player's last sample in an earlier kept frame, here or in
+    ``seen``, over the elapsed data time.
+    """
+    samples = kept_frames(frames, seen).select("match_key", *FRAME_ORDER, F.posexplode("players").alias("slot", "p")).select(
+        "match_key", *FRAME_ORDER, "slot", F.col("p.id").alias("player_id"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    )
+    rows = samples.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)))
+    player = Window.partitionBy("match_key", "player_id").orderBy(*FRAME_ORDER, "slot")
+    frame = F.struct(*FRAME_ORDER)
+    # An id may be repeated in a frame; only its last sample there counts for later frames.
+    tail = F.when(~F.lead(frame).over(player).eqNullSafe(frame), F.struct("x", "y", "ts_ms"))
+    previous = F.last("_tail", ignorenulls=True).over(player.rowsBetween(Window.unboundedPreceding, -1))
+    seconds = (F.col("ts_ms") - F.col("_prev.ts_ms")) / 1000.0
+    speed = F.when(seconds > 0, distance("x", "y", "_prev.x", "_prev.y") / seconds)
+    found = rows.withColumn("_tail", tail).withColumn("_prev", previous).where("_new")
+    return found.select(*_SAMPLE_COLS, cap_speed(speed, cap).alias("speed"))
 
 
-def speed_engine(samples: DataFrame, cap: float = SPEED_CAP) -> DataFrame:
-    """Apply the per-match speed state step to :func:`speed_input` rows of a stream."""
-    return samples.groupBy("match_key").applyInPandasWithState(
-        _speed_step(cap), SPEED_OUTPUT, SPEED_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def last_samples(samples: DataFrame) -> DataFrame:
+    """Each player's last sample in each match."""
+    last = F.max_by(F.struct(*FRAME_ORDER, "slot", "x", "y"), F.struct(*FRAME_ORDER, "slot"))
+    return samples.groupBy("match_key", "player_id").agg(last.alias("s")).select("match_key", "player_id", "s.*").select(*_SAMPLE_COLS)

@@ -47,6 +47,32 @@ def test_stream_speed_matches_model(spark, small, good):
         assert got[k] == pytest.approx(v, abs=1e-9), k
 
 
+def test_speeds_of_one_match_are_shared_by_tasks(spark):
+    """A match with most of the frames is worked out by many tasks, also across a batch's border."""
+    root = tempfile.mkdtemp(prefix="speeds-")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        # Frames made up for this test: player i runs i / 10 metres in each tenth of a second; P1 is sent twice.
+        players = ", ".join(f"""struct('P{i}' AS id, 'Home' AS team, id * {i} / 10D AS x, 0D AS y, 0D AS vel)""" for i in [*range(20), 1])
+        frame = f"to_json(struct(id * 100 AS timestamp, struct(1D AS x, 1D AS y, 0D AS z) AS ball, array({players}) AS players))"
+        records = spark.range(40).selectExpr(
+            "CAST('7' AS BINARY) AS key", f"CAST({frame} AS BINARY) AS value", "'t' AS topic", "0 AS partition", "id AS offset",
+            "timestamp_millis(id * 100) AS timestamp", "0 AS timestampType",
+        )
+        replay_topic(records, f"{root}/topic", 2)
+        P.start_speed(read_topic_files(spark, f"{root}/topic"), f"{root}/out", f"{root}/state", available_now=True).awaitTermination()
+        got = spark.read.parquet(f"{root}/out").selectExpr("*", "input_file_name() AS file").collect()
+        assert {(r.offset, r.slot): r.speed for r in got} == {
+            (o, s): float(min(s if s < 20 else 1, 12)) if o else 0.0 for o in range(40) for s in range(21)
+        }
+        assert len({r[BATCH] for r in got}) == 2 and len({r.file for r in got}) > 4
+    finally:
+        spark.conf.set(coalesce, before)
+        shutil.rmtree(root, ignore_errors=True)
+
+
 def test_a_long_recording_has_large_micro_batches(spark, small, good, monkeypatch):
     """Micro-batches take several files each, so their number does not rise with that of the files."""
     monkeypatch.setattr(live, "FILE_MESSAGES", 10)
