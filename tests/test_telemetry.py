@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from pitchflow.operators import motion, possession
@@ -81,3 +82,18 @@ def test_speed_is_capped_and_rounded(frames):
     assert r <= 12.0
     for row in s.select("speed").limit(200).collect():
         assert abs(row.speed * 100 - round(row.speed * 100)) < 1e-6
+
+
+def test_messages_of_one_row_group_are_shared_among_tasks(spark, tmp_path):
+    """One task reads a whole row group, but decoding it is work for many."""
+    rows = spark.range(1000).selectExpr("encode('1', 'utf-8') key", "encode('{}', 'utf-8') value", "'t' topic", "0 partition", "id offset")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/telemetry.parquet")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # so few rows would be put together again
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        sizes = jobs.messages_of(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in sizes) == 1000
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 500
