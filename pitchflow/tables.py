@@ -79,12 +79,13 @@ class VersionedTable:
 class KeyedReplaceTable:
     """A table whose rows are replaced one key at a time (all frames of a match), cheaply.
 
-    Each commit writes only its incoming rows, as ``<path>/data/commit=<id>/<key>=<v>/``, and a
+    Each commit writes only its incoming rows, as ``<path>/data/commit=<id>/``, and a
     new manifest version ``<path>/manifest/v=<n>/`` holding one ``(key, commit)`` row per live
     key: the incoming keys point at the new commit, every other key keeps its old commit.
     A reader semi-joins the data with the newest published manifest, so a merge costs the size
     of its input plus one row per key, never a rewrite of the whole table; superseded commits
-    stay on disk, unread, until a compaction rewrites the table. Commit folders carry a unique
+    stay on disk, unread, until a compaction rewrites the table. Keys have no folders of their own,
+    since each task would write a file for each of thousands of keys. Commit folders carry a unique
     id, so a failed attempt's files are never reused or overwritten, and stay invisible.
     """
 
@@ -123,7 +124,7 @@ class KeyedReplaceTable:
         from pitchflow.operators.sequence import null_safe_join
 
         commit = uuid.uuid4().hex
-        df.select(self.schema.names).write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.path}/data/commit={commit}")
+        df.select(self.schema.names).write.mode("errorifexists").parquet(f"{self.path}/data/commit={commit}")
         version = (self.manifests.versions() or [-1])[-1] if after is None else after
         incoming = (df if keys is None else keys).select(F.col(self.key).cast(self.schema[self.key].dataType).alias(self.key)).distinct().withColumn("commit", F.lit(commit))
         current = self.manifests.read(version)

@@ -76,3 +76,13 @@ def test_correcting_again_changes_nothing(spark):
     versions = table.manifests.versions()
     assert correct() == {"keep"}
     assert table.manifests.versions() == versions and _rows(table.read()) == _rows(passes)
+
+
+def test_files_of_a_keyed_table_do_not_grow_with_its_keys(spark, tmp_path):
+    """Missing and empty keys stay apart, too."""
+    rows = [(str(i), i) for i in range(50)] + [("", 50), (None, 51)]
+    df = spark.createDataFrame(rows, "match_key string, n int").coalesce(1)
+    table = KeyedReplaceTable(spark, str(tmp_path), df.schema, "match_key")
+    table.replace(df)
+    assert len(list(tmp_path.glob("data/**/*.parquet"))) == 1
+    assert {tuple(r) for r in table.read().collect()} == set(rows)
