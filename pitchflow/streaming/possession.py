@@ -38,8 +38,6 @@ ENGINE_STATE = (
     "home bigint, away bigint, kept bigint, late bigint, max_lag bigint, window string"
 )
 
-_OUT_COLS = [f.split()[0] for f in ENGINE_OUTPUT.split(", ")]
-
 
 def engine_input(frames: DataFrame, radius: float = TOUCH_RADIUS) -> DataFrame:
     """The columns the state step needs from decoded frames: order keys and the nearest player."""
@@ -85,11 +83,26 @@ def kept_mask(ts: np.ndarray, part: np.ndarray, off: np.ndarray, last: tuple | N
     return kept[:n], lag[:n], new_last
 
 
+def arrival_order(arrived: np.ndarray, part: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """Row numbers in order of arrival, with the first row of each position only."""
+    order = np.lexsort((off, part))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(part[order]) != 0) | (np.diff(off[order]) != 0)
+    first = order[new]
+    return first[np.argsort(arrived[first], kind="stable")]
+
+
+def _numbers(size: int, at: slice, values, kind: type = np.int64) -> pd.arrays.IntegerArray:
+    """A column of ``size`` rows with ``values`` in those of ``at`` and nulls in all others."""
+    data, missing = np.zeros(size, dtype=kind), np.ones(size, dtype=bool)
+    data[at], missing[at] = values, False
+    return pd.arrays.IntegerArray(data, missing)
+
+
 def _engine(n_window: int, trigger_ms: int):
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         match_key = key[0]
-        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(["partition", "offset"])
-        pdf = pdf.sort_values(["arrived", "partition", "offset"], kind="mergesort", ignore_index=True)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
             (last_ts, last_p, last_o, touch_id, touch_team, has_touch, credit_team, has_credit, pend_visible,
              pend_team, has_pend, home, away, kept_n, late_n, max_lag, window_json) = state.get
@@ -102,9 +115,11 @@ def _engine(n_window: int, trigger_ms: int):
             max_lag = None
             window = []
 
-        ts = pdf["ts_ms"].to_numpy(np.int64)
-        part = pdf["partition"].to_numpy(np.int64)
-        off = pdf["offset"].to_numpy(np.int64)
+        # There may be thousands of matches in a micro-batch, each with few frames, so arrays are
+        # used here: most operations on a data frame take longer than all of these together.
+        part, off, ts = (pdf[c].to_numpy(np.int64) for c in ("partition", "offset", "ts_ms"))
+        rows = arrival_order(pdf["arrived"].to_numpy(), part, off)
+        part, off, ts = part[rows], off[rows], ts[rows]
         kept, lag, last = kept_mask(ts, part, off, last)
         n_late = int((~kept).sum())
         kept_n += int(kept.sum())
@@ -113,13 +128,14 @@ def _engine(n_window: int, trigger_ms: int):
             m = int(lag[~kept].max())
             max_lag = m if max_lag is None else max(max_lag, m)
 
-        k = pdf[kept]
         # Passes: consecutive touches of kept frames, different player, same team.
         passes = []
-        for row in k[k["touch"].astype(bool)].itertuples(index=False):
-            if has_touch and not _same(touch_id, row.player_id) and _same(touch_team, row.team):
-                passes.append((int(row.partition), int(row.offset), int(row.ts_ms), touch_id, row.player_id, row.team))
-            touch_id, touch_team, has_touch = row.player_id, row.team, True
+        touch = kept & pdf["touch"].to_numpy(bool)[rows]
+        players, teams_of = (pdf[c].to_numpy(object)[rows[touch]] for c in ("player_id", "team"))
+        for p, o, t, player, team in zip(part[touch].tolist(), off[touch].tolist(), ts[touch].tolist(), players, teams_of, strict=True):
+            if has_touch and not _same(touch_id, player) and _same(touch_team, team):
+                passes.append((p, o, t, touch_id, player, team))
+            touch_id, touch_team, has_touch = player, team, True
 
         # Possession share: each kept frame takes the team of the latest pass visible by then.
         vis, teams = [], []
@@ -132,13 +148,13 @@ def _engine(n_window: int, trigger_ms: int):
         for p in passes:
             vis.append((p[2] // trigger_ms + 1) * trigger_ms)
             teams.append(p[5])
-        kts = k["ts_ms"].to_numpy(np.int64)
+        kts = ts[kept]
         if vis and len(kts):
             idx = np.searchsorted(np.asarray(vis, dtype=np.int64), kts, side="right") - 1
             tarr = np.asarray(teams, dtype=object)
             credited = np.where(idx >= 0, tarr[np.maximum(idx, 0)], None)
-            home += int(sum(1 for t in credited if t == "Home"))
-            away += int(sum(1 for t in credited if t == "Away"))
+            home += int(np.count_nonzero(credited == "Home"))
+            away += int(np.count_nonzero(credited == "Away"))
         if vis:
             frontier = last[0]
             visible = [i for i, v in enumerate(vis) if v <= frontier]
@@ -156,22 +172,28 @@ def _engine(n_window: int, trigger_ms: int):
              pend_team, has_pend, home, away, kept_n, late_n, max_lag, json.dumps(window))
         )
 
-        rows = []
-        blank = dict.fromkeys(_OUT_COLS)
-        for p in passes:
-            rows.append({**blank, "kind": "pass", "match_key": match_key, "partition": p[0], "offset": p[1], "ts_ms": p[2],
-                         "from_player": p[3], "to_player": p[4], "team": p[5]})
-        for i, p in enumerate(reversed(window)):
-            rows.append({**blank, "kind": "window", "match_key": match_key, "partition": p[0], "offset": p[1],
-                         "ts_ms": p[2], "from_player": p[3], "to_player": p[4], "team": p[5], "recency": i + 1})
-        rows.append({**blank, "kind": "share", "match_key": match_key, "home_frames": home, "away_frames": away})
-        rows.append({**blank, "kind": "late", "match_key": match_key, "kept": kept_n, "late": late_n, "max_lag_ms": max_lag})
-        out = pd.DataFrame(rows, columns=_OUT_COLS)
-        for c in ("partition", "recency"):
-            out[c] = out[c].astype("Int32")
-        for c in ("offset", "ts_ms", "home_frames", "away_frames", "kept", "late", "max_lag_ms"):
-            out[c] = out[c].astype("Int64")
-        yield out
+        events = [*passes, *reversed(window)]
+        n, size = len(events), len(events) + 2
+        every, share, lateness = slice(n), slice(n, n + 1), slice(n + 1, size)
+        partition, offset, ts_ms, from_player, to_player, team = zip(*events, strict=True) if events else [()] * 6
+        yield pd.DataFrame(
+            {
+                "kind": ["pass"] * len(passes) + ["window"] * len(window) + ["share", "late"],
+                "match_key": [match_key] * size,
+                "partition": _numbers(size, every, partition, np.int32),
+                "offset": _numbers(size, every, offset),
+                "ts_ms": _numbers(size, every, ts_ms),
+                "from_player": [*from_player, None, None],
+                "to_player": [*to_player, None, None],
+                "team": [*team, None, None],
+                "recency": _numbers(size, slice(len(passes), n), range(1, len(window) + 1), np.int32),
+                "home_frames": _numbers(size, share, home),
+                "away_frames": _numbers(size, share, away),
+                "kept": _numbers(size, lateness, kept_n),
+                "late": _numbers(size, lateness, late_n),
+                "max_lag_ms": _numbers(size, lateness if max_lag is not None else slice(0), max_lag or 0),
+            }
+        )
 
     return step
 

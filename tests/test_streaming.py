@@ -7,12 +7,14 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pytest
 
 import brute
 from pitchflow.plans import live
 from pitchflow.session import read_table
 from pitchflow.streaming import pipeline as P
+from pitchflow.streaming.possession import arrival_order
 from pitchflow.streaming.replay import replay_topic
 from pitchflow.streaming.sinks import BATCH, read_latest
 from pitchflow.streaming.sources import read_topic_files
@@ -112,3 +114,10 @@ def test_restart_and_batch_cuts_do_not_change_passes(spark, small, good):
         }
     finally:
         shutil.rmtree(root, ignore_errors=True)
+
+
+def test_arrival_order_takes_each_position_once():
+    """Rows come in any order; of a position that was read twice, the first row counts."""
+    rows = [(5, 1, 7), (3, 0, 2), (3, 0, 1), (9, 0, 2), (3, 1, 0), (1, 1, 7)]
+    arrived, part, off = np.array(rows).T
+    assert arrival_order(arrived.astype("datetime64[ns]"), part, off).tolist() == [2, 1, 4, 0]
