@@ -97,3 +97,35 @@ def test_messages_of_one_row_group_are_shared_among_tasks(spark, tmp_path):
         spark.conf.set(setting, before)
     assert sum(r["count"] for r in sizes) == 1000
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 500
+
+
+def test_messages_are_parsed_once(spark, small):
+    """One reading of the JSON gives the frame and tells whether the text is one whole object."""
+    plan = tel.parse_frames(read_table(spark, small, "telemetry"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_text_around_a_frame_and_values_of_wrong_types(spark):
+    """Messages made up for this test: a frame with damage in one place each."""
+    frame = '{"timestamp": 5, "ball": {"x": 1.5, "y": 2, "z": 0}, "players": [{"id": "A", "x": 1, "y": 2}, {"id": "B", "x": 3, "y": 4}]}'
+    cases = {
+        frame: (None, 5, ["A", "B"]),
+        f" {frame}\n": (None, 5, ["A", "B"]),
+        frame + "{}": ("not_json",),
+        f"{frame},{frame}": ("not_json",),
+        frame + "]": ("not_json",),
+        frame[:-1]: ("not_json",),
+        f"[{frame}]": ("not_json",),
+        "{}": ("bad_timestamp",),
+        frame.replace("5,", '"soon",', 1): ("bad_timestamp",),
+        frame.replace("1.5", "NaN"): ("bad_ball",),
+        frame.replace('"x": 1,', '"x": NaN,'): (None, 5, ["B"]),
+        frame.replace('"x": 1,', '"x": -Infinity,'): (None, 5, ["B"]),
+        frame.replace('"x": 1,', ""): (None, 5, ["B"]),
+        frame.replace('{"id": "A", "x": 1, "y": 2}', "null"): (None, 5, ["B"]),
+    }
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "offset bigint, text string").selectExpr(
+        "CAST('7' AS BINARY) AS key", "CAST(text AS BINARY) AS value", "'t' AS topic", "0 AS partition", "offset", "timestamp_seconds(offset) AS timestamp"
+    )
+    got = {r.offset: (r.reason,) if r.reason else (None, r.ts_ms, [p.id for p in r.players]) for r in tel.parse_frames(rows).collect()}
+    assert got == dict(enumerate(cases.values()))
