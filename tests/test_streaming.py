@@ -85,6 +85,15 @@ def test_a_long_recording_has_large_micro_batches(spark, small, good, monkeypatc
     assert _passes(r.asDict() for r in got.drop(BATCH).collect()) == _passes(brute.live_passes(good))
 
 
+def test_dashboard_replays_each_topic_once(spark, small, good, monkeypatch):
+    """Both jobs over the telemetry read the same replay."""
+    replays = []
+    monkeypatch.setattr(live, "replay_topic", lambda *a, **k: replays.append(replay_topic(*a, **k)))
+    got = {r.match_key: (r.home_frames, r.away_frames, r.home_pct, r.away_pct) for r in live.dashboard_live_view(spark, small).collect()}
+    assert len(replays) == 2
+    assert got == brute.live_share(good)
+
+
 def _run_possession(spark, folder, out, ckpt):
     q = P.start_possession(read_topic_files(spark, folder, 1), out, ckpt, available_now=True, insights=False)
     q.awaitTermination()
